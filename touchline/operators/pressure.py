@@ -121,7 +121,7 @@ def _make_fold(keys, order, window_ms, threshold):
 
 def fold_pressure(actions: DataFrame, keys=("match_id",), order=("offset", "partition"),
                   window_ms: Optional[int] = None, threshold: Optional[int] = None,
-                  r: Rules = DEFAULT) -> DataFrame:
+                  r: Rules = DEFAULT, block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
     """Run the pressure rule over on-ball ``actions``.
 
     ``actions`` needs the key and order columns, ``team_name`` (not null),
@@ -135,18 +135,19 @@ def fold_pressure(actions: DataFrame, keys=("match_id",), order=("offset", "part
     keys, order = list(keys), list(order)
     wms = r.window_ms if window_ms is None else window_ms
     thr = r.threshold if threshold is None else threshold
-    return _fold(actions, keys, order, wms, thr)
+    return _fold(actions, keys, order, wms, thr, block_rows)
 
 
 def fold_pressure_no_expiry(actions: DataFrame, keys=("match_id",), order=("offset", "partition"),
-                            threshold: Optional[int] = None, r: Rules = DEFAULT) -> DataFrame:
+                            threshold: Optional[int] = None, r: Rules = DEFAULT,
+                            block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
     """The pressure rule with window expiry turned off, as when a backlog is read at once."""
     thr = r.threshold if threshold is None else threshold
-    return _fold(actions, list(keys), list(order), None, thr)
+    return _fold(actions, list(keys), list(order), None, thr, block_rows)
 
 
-def _fold(actions, keys, order, window_ms, threshold):
-    runs = scan.team_runs(actions, keys, order)
+def _fold(actions, keys, order, window_ms, threshold, block_rows):
+    runs = scan.team_runs(actions, keys, order, block_rows=block_rows)
     schema = _fold_schema(runs, order)
     sorted_runs = runs.repartition(*keys, "run").sortWithinPartitions(*keys, "run", *order)
     return sorted_runs.mapInPandas(_make_fold(keys, order, window_ms, threshold), schema)

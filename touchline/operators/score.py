@@ -43,7 +43,8 @@ def scoreboard(events: DataFrame, keys=("match_id",), r: Rules = DEFAULT) -> Dat
                     F.lit(r.team_b_label).alias("team_b")))
 
 
-def running_score(goal_rows: DataFrame, keys=("match_id",), order=("offset", "partition")) -> DataFrame:
+def running_score(goal_rows: DataFrame, keys=("match_id",), order=("offset", "partition"),
+                  block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
     """Add ``goals_a``, ``goals_b`` (score after each goal) and the goal ``message``.
 
     ``goal_rows`` are the output of :func:`goals` with ``match_clock``.  Only
@@ -51,7 +52,7 @@ def running_score(goal_rows: DataFrame, keys=("match_id",), order=("offset", "pa
     """
     scored = scan.running_sums(goal_rows, list(keys), list(order),
                                {"goals_a": (F.col("side") == "A").cast("int"),
-                                "goals_b": (F.col("side") == "B").cast("int")})
+                                "goals_b": (F.col("side") == "B").cast("int")}, block_rows)
     scored = scored.withColumn("goals_a", F.col("goals_a").cast("int")).withColumn(
         "goals_b", F.col("goals_b").cast("int"))
     return scored.withColumn("message", messages.goal_line(F.col("match_id"), F.col("match_clock"),

@@ -22,11 +22,21 @@ def _raw_stream(spark, folder):
     return log_stream(spark, tables.table_path(folder, "raw_log"))
 
 
-def _run(spark, name, df, mode="append", text_column=None):
+def _run(spark, name, df, mode="append", text_column=None, keep_epoch=False):
     work = workspace.fresh_dir(spark, name)
     sink = EpochSink(f"{work}/sink", text_column)
     run_available(df, f"{work}/checkpoint", sink=sink, mode=mode)
-    return sink.read(spark).drop("epoch"), work
+    rows = sink.read(spark)
+    return (rows if keep_epoch else rows.drop("epoch")), work
+
+
+def _run_files(spark, name, df, text_column="message"):
+    """Append-only file sinks: the rows as Parquet and, when given, the text lines."""
+    work = workspace.fresh_dir(spark, name)
+    if text_column:
+        run_available(df.select(text_column), f"{work}/checkpoint-lines", path=f"{work}/lines", fmt="text")
+    run_available(df, f"{work}/checkpoint", path=f"{work}/rows")
+    return spark.read.parquet(f"{work}/rows")
 
 
 def shot_alert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,12 +66,11 @@ def score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Live board in update mode; the last update of each match is its current score."""
-    rows, _ = _run(spark, "scoreboard", jobs.score_board(_raw_stream(spark, folder)), mode="update")
-    return _last_per_match(spark, rows)
-
-
-def _last_per_match(spark, rows):
-    return rows.select("match_id", "team_a", "goals_a", "goals_b", "team_b")
+    rows, _ = _run(spark, "scoreboard", jobs.score_board(_raw_stream(spark, folder)), mode="update",
+                   keep_epoch=True)
+    last = F.struct("epoch")
+    return rows.groupBy("match_id").agg(*[F.max_by(c, last).alias(c) for c in
+                                          ("team_a", "goals_a", "goals_b", "team_b")])
 
 
 def pressure_detection_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +93,97 @@ def insight_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Insight lines from the insight log read as a stream."""
     stream = log_stream(spark, tables.table_path(folder, "insight_log"))
     return _run(spark, "insight-feed", jobs.insight_feed(stream), text_column="message")[0]
+
+
+def stream_shot_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shot alerts to append-only file sinks (rows and text lines)."""
+    return _run_files(spark, "stream-shots", jobs.shot_feed(_raw_stream(spark, folder)))
+
+
+def stream_card_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Card warnings to append-only file sinks (rows and text lines)."""
+    return _run_files(spark, "stream-cards", jobs.card_feed(_raw_stream(spark, folder)))
+
+
+def stream_running_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal feed with per-match score state to an append-only file sink."""
+    return _run_files(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)))
+
+
+def stream_insight_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Insight lines from the insight log to append-only file sinks."""
+    stream = log_stream(spark, tables.table_path(folder, "insight_log"))
+    return _run_files(spark, "stream-insights", jobs.insight_feed(stream))
+
+
+def _insight_log_schema():
+    from pyspark.sql import types as T
+    from touchline.functions.schema import LOG
+    return T.StructType(LOG.fields + [T.StructField("source_partition", T.IntegerType()),
+                                      T.StructField("source_offset", T.LongType())])
+
+
+def _detector_then_reader(spark, folder, work):
+    """Run the detector (raw log -> insight log) and the insight reader (insight log -> lines)."""
+    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder))))
+    run_available(detector, f"{work}/checkpoint-detector", path=f"{work}/insight-log")
+    insights = log_stream(spark, f"{work}/insight-log", schema=_insight_log_schema())
+    sink = EpochSink(f"{work}/insight-lines", "message")
+    run_available(jobs.insight_feed(insights), f"{work}/checkpoint-insight-reader", sink=sink)
+    return sink.read(spark).drop("epoch")
+
+
+def stream_detector_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Live detector writing an insight log, chained to a live reader printing its lines."""
+    work = workspace.fresh_dir(spark, "detector-feed")
+    lines = _detector_then_reader(spark, folder, work)
+    return lines.select("match_id", F.col("source_partition").alias("partition"),
+                        F.col("source_offset").alias("offset"), "team", "match_clock", "message")
+
+
+def monitoring_system(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole system: shot, card, score and pressure readers plus the insight reader.
+
+    Five queries, each with its own checkpoint; the insight reader reads the
+    insight log the detector writes.  Returns every line, tagged by sink.
+    """
+    work = workspace.fresh_dir(spark, "system")
+    raw = _raw_stream(spark, folder)
+    out = []
+    for name, df in (("shot", jobs.shot_feed(raw)), ("card", jobs.card_feed(raw)), ("score", jobs.score_feed(raw))):
+        sink = EpochSink(f"{work}/{name}", "message")
+        run_available(df, f"{work}/checkpoint-{name}", sink=sink)
+        out.append(sink.read(spark).select(F.lit(name).alias("sink"), "match_id", "partition", "offset", "message"))
+    lines = _detector_then_reader(spark, folder, work)
+    out.append(lines.select(F.lit("insight").alias("sink"), "match_id", F.col("source_partition").alias("partition"),
+                            F.col("source_offset").alias("offset"), "message"))
+    result = out[0]
+    for o in out[1:]:
+        result = result.unionByName(o)
+    return result
+
+
+def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A score reader stopped at its committed positions and restarted from its checkpoint.
+
+    The raw log is delivered in two parts: the records before the
+    'score-reader' positions, then the rest.  The reader runs over the first
+    part, stops, and resumes from its checkpoint over the second; its goals
+    must equal one uninterrupted run.  ``resumed`` marks goals read after the
+    restart.
+    """
+    work = workspace.fresh_dir(spark, "score-restart")
+    log = tables.raw_log(spark, folder)
+    pos = readers.positions(tables.reader_commits(spark, folder)).filter(
+        (F.col("group_id") == "score-reader") & (F.col("topic") == "events-raw")).select("partition", "position")
+    marked = log.join(F.broadcast(pos), "partition", "left").withColumn(
+        "_after", F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+    source = f"{work}/source"
+    sink = EpochSink(f"{work}/sink", "message")
+    for after in (False, True):
+        marked.filter(F.col("_after") == after).drop("position", "_after").write.mode("append").parquet(source)
+        run_available(jobs.score_feed(log_stream(spark, source)), f"{work}/checkpoint", sink=sink)
+    goals = sink.read(spark)
+    return goals.join(F.broadcast(pos), "partition", "left").select(
+        "match_id", "partition", "offset", "goals_a", "goals_b",
+        (F.col("position").isNull() | (F.col("offset") >= F.col("position"))).alias("resumed"))

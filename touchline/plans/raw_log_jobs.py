@@ -215,3 +215,15 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
             .select("partition", "rows", "records", (F.col("rows") - F.col("records")).alias("repeated"),
                     "null_keys", "null_events", "malformed", "invalid", F.col("retried").cast("long")))
 
+
+
+def write_raw_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the distinct captured records as a clean keyed log and read it back.
+
+    The log is written under a fresh folder of the checkpoint folder; a
+    second append of the same records adds nothing.
+    """
+    from touchline.sources import log_writer, workspace
+    target = f"{workspace.fresh_dir(spark, 'raw-log')}/log"
+    log_writer.append_records(spark, log_writer.raw_records(_log(spark, folder)), target)
+    return log_writer.read_log(spark, target)

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from touchline.functions.schema import LOG
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None, schema=LOG) -> DataFrame:
     """A captured log (key, value, partition, offset, timestamp) read as a stream.
 
     ``path`` is a folder of Parquet files, or a single Parquet file, which is
     then watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(LOG)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -65,12 +65,13 @@ class EpochSink:
             return spark.createDataFrame([], schema)
 
 
-def run_available(df: DataFrame, checkpoint: str, sink=None, path: str = None, mode: str = "append"):
+def run_available(df: DataFrame, checkpoint: str, sink=None, path: str = None, mode: str = "append",
+                  fmt: str = "parquet"):
     """Process everything available now, then stop; resumes from ``checkpoint`` on the next run."""
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     if sink is not None:
         q = w.foreachBatch(sink).start()
     else:
-        q = w.format("parquet").start(path)
+        q = w.format(fmt).start(path)
     q.awaitTermination()
     return q
