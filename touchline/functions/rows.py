@@ -10,8 +10,11 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     A plain filter on a column derived by stacked projections is pushed below
     them by the optimizer, which substitutes every reference with its
     definition; for decoded JSON that repeats the parse for each reference.
-    Emitting the row from a generator keeps the selection above the
-    projections, so each derived column is computed once.
+    Emitting the row from an outer generator and testing the generated value
+    keeps the selection above the projections, so each derived column is
+    computed once.  (A plain ``explode`` would not do: the optimizer infers a
+    non-null filter on its input and pushes that down instead.)
     """
     packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
-    return df.select(F.explode(packed).alias("_row")).select("_row.*")
+    rows = df.select(F.explode_outer(packed).alias("_row"))
+    return rows.filter(F.col("_row").isNotNull()).select("_row.*")

@@ -13,7 +13,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """The table, spread over all cores when it arrives in fewer splits than that.
+
+    Decoding JSON is the costly step of every job; a small table stored as
+    one row group would otherwise be decoded by one or two tasks.  Large
+    tables already come in many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def raw_log(spark: SparkSession, folder: str) -> DataFrame:
