@@ -2,7 +2,8 @@
 
 Each query with a reference has its own ``sql/<query>.sql`` file.  A first
 line ``-- uses: a b key=value`` names shared parts (``sql/a.sql``) that are
-placed in front of it, and values for ``{key}`` slots in those parts.  The
+placed in front of it, and values for ``{key}`` slots in those parts (``~``
+stands for a space inside a value).  The
 statements run over the tables registered as views under their own names
 (``raw_log``, ``insight_log``, ``reader_commits``); tests compare them with
 the Spark results.
@@ -33,7 +34,7 @@ def statement(query: str) -> str:
             continue
         part = _read(w)
         for k, v in values.items():
-            part = part.replace("{" + k + "}", v)
+            part = part.replace("{" + k + "}", v.replace("~", " "))
         parts.append(part)
     return "\n".join(parts) + "\n" + body
 

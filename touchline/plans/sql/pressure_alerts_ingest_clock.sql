@@ -1,2 +1,2 @@
--- uses: decoded_raw_log pressure_walk window=10000
+-- uses: decoded_raw_log pressure_walk now=(epoch_us("timestamp")//1000) keep=true window=10000
 SELECT * FROM alerts

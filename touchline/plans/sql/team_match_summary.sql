@@ -1,4 +1,4 @@
--- uses: decoded_raw_log pressure_walk window=10000
+-- uses: decoded_raw_log pressure_walk now=(epoch_us("timestamp")//1000) keep=true window=10000
 SELECT t.match_id, t.team_name,
        CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE t."type".name = 'PASS') AS BIGINT) AS passes,
