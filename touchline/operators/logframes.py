@@ -47,13 +47,15 @@ def record_positions(log: DataFrame, r: Rules = DEFAULT) -> DataFrame:
     return counted.select("match_id", "partition", "offset", (F.col("_n") - 1).alias("pos"))
 
 
-def clocked_actions(log: DataFrame, source: str = "ingest", r: Rules = DEFAULT) -> DataFrame:
+def clocked_actions(log: DataFrame, source: str = "ingest", r: Rules = DEFAULT, distinct: bool = True) -> DataFrame:
     """On-ball actions with ``now``, the clock the pressure window runs on.
 
     ``ingest``: record timestamp in milliseconds; ``replay``: 23 ms per record
     of the match; ``match``: the action's match time, rows without it dropped.
+    With ``distinct=False`` copies are kept, for a consumer that removes them
+    in its own shuffle.
     """
-    acts = actions(log, r)
+    acts = actions(log, r) if distinct or source == "replay" else actions_undeduplicated(log, r)
     if source == "ingest":
         return acts.withColumn("now", clock.ingest_ms(F.col("timestamp")))
     if source == "replay":

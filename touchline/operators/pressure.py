@@ -121,11 +121,12 @@ def _make_fold(keys, order, window_ms, threshold):
 
 def fold_pressure(actions: DataFrame, keys=("match_id",), order=("offset", "partition"),
                   window_ms: Optional[int] = None, threshold: Optional[int] = None,
-                  r: Rules = DEFAULT, block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
+                  r: Rules = DEFAULT, block_rows: int = scan.BLOCK_ROWS, distinct_on=None) -> DataFrame:
     """Run the pressure rule over on-ball ``actions``.
 
     ``actions`` needs the key and order columns, ``team_name`` (not null),
-    ``in_zone`` and ``now`` (the clock in milliseconds, not null).  Adds
+    ``in_zone`` and ``now`` (the clock in milliseconds, not null); with
+    ``distinct_on`` copies of a row are dropped on the way.  Adds
     ``run``, ``streak`` (left by the action, ``threshold`` on alerts, 0 out of
     the zone), ``alert``, ``anchor_ms`` and ``window_<order column>`` naming
     the action that opened the current window.  ``window_ms`` and
@@ -135,19 +136,19 @@ def fold_pressure(actions: DataFrame, keys=("match_id",), order=("offset", "part
     keys, order = list(keys), list(order)
     wms = r.window_ms if window_ms is None else window_ms
     thr = r.threshold if threshold is None else threshold
-    return _fold(actions, keys, order, wms, thr, block_rows)
+    return _fold(actions, keys, order, wms, thr, block_rows, distinct_on)
 
 
 def fold_pressure_no_expiry(actions: DataFrame, keys=("match_id",), order=("offset", "partition"),
                             threshold: Optional[int] = None, r: Rules = DEFAULT,
-                            block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
+                            block_rows: int = scan.BLOCK_ROWS, distinct_on=None) -> DataFrame:
     """The pressure rule with window expiry turned off, as when a backlog is read at once."""
     thr = r.threshold if threshold is None else threshold
-    return _fold(actions, list(keys), list(order), None, thr, block_rows)
+    return _fold(actions, list(keys), list(order), None, thr, block_rows, distinct_on)
 
 
-def _fold(actions, keys, order, window_ms, threshold, block_rows):
-    runs = scan.team_runs(actions, keys, order, block_rows=block_rows)
+def _fold(actions, keys, order, window_ms, threshold, block_rows, distinct_on=None):
+    runs = scan.team_runs(actions, keys, order, block_rows=block_rows, distinct_on=distinct_on)
     schema = _fold_schema(runs, order)
     sorted_runs = runs.repartition(*keys, "run").sortWithinPartitions(*keys, "run", *order)
     return sorted_runs.mapInPandas(_make_fold(keys, order, window_ms, threshold), schema)

@@ -42,16 +42,22 @@ def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLO
 
 
 def team_runs(actions: DataFrame, keys, order, team: str = "team_name", flag: str = "in_zone",
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, distinct_on=None) -> DataFrame:
     """Add ``run``: the number of team changes among flagged rows up to this row.
 
     The first flagged row of a key opens run 1; each flagged row whose team
     differs from the previous flagged row's team opens the next run.
     Unflagged rows belong to the run of the last flagged row before them (0
     before the first).  Team columns must not be null.
+
+    ``distinct_on`` names columns that identify a row; copies are then
+    dropped inside the scan's own shuffle (copies share key and block), so
+    removing them costs no exchange of its own.
     """
     keys, order = list(keys), list(order)
     d = actions.withColumn("_blk", block_of(F.col(order[0]), block_rows))
+    if distinct_on:
+        d = d.repartition(*keys, "_blk").dropDuplicates(keys + ["_blk"] + list(distinct_on))
     part = keys + ["_blk"]
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -116,10 +116,12 @@ def pressure_clock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _folded(spark, folder, source="ingest", expire=True):
-    acts = logframes.clocked_actions(_log(spark, folder), source)
+    # Copies are dropped inside the fold's first shuffle (replay positions
+    # need distinct records before their join).
+    acts = logframes.clocked_actions(_log(spark, folder), source, distinct=False)
     if expire:
-        return pressure.fold_pressure(acts)
-    return pressure.fold_pressure_no_expiry(acts)
+        return pressure.fold_pressure(acts, distinct_on=KEY)
+    return pressure.fold_pressure_no_expiry(acts, distinct_on=KEY)
 
 
 def pressure_windows(spark: SparkSession, folder: str) -> DataFrame:
