@@ -6,6 +6,7 @@ from conftest import log_frame
 
 from touchline.operators import decode, encode
 
+# The event texts below are made up for the test.
 CASES = [
     # (value, reason, null_event)
     (None, None, True),

@@ -33,6 +33,7 @@ def test_attack_zone(spark):
         assert r.z == want, (r.team_name, r.period, r.x)
 
 
+# The event texts below are made up for the test.
 def _ev(key, type_name, subtypes, team):
     import json
     body = {"index": 1, "type": None if type_name is None else {"id": "1", "name": type_name},

@@ -10,6 +10,7 @@ resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.sizing import broadcast_if_small
 from touchline.operators import readers
 from touchline.sources import tables, workspace
 from touchline.streaming import jobs
@@ -174,9 +175,9 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = workspace.fresh_dir(spark, "score-restart")
     log = tables.raw_log(spark, folder)
-    pos = readers.positions(tables.reader_commits(spark, folder)).filter(
-        (F.col("group_id") == "score-reader") & (F.col("topic") == "events-raw")).select("partition", "position")
-    marked = log.join(F.broadcast(pos), "partition", "left").withColumn(
+    pos = broadcast_if_small(readers.positions(tables.reader_commits(spark, folder)).filter(
+        (F.col("group_id") == "score-reader") & (F.col("topic") == "events-raw")).select("partition", "position"))
+    marked = log.join(pos, "partition", "left").withColumn(
         "_after", F.col("position").isNull() | (F.col("offset") >= F.col("position")))
     source = f"{work}/source"
     sink = EpochSink(f"{work}/sink", "message")
@@ -184,7 +185,7 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         marked.filter(F.col("_after") == after).drop("position", "_after").write.mode("append").parquet(source)
         run_available(jobs.score_feed(log_stream(spark, source)), f"{work}/checkpoint", sink=sink)
     goals = sink.read(spark)
-    return goals.join(F.broadcast(pos), "partition", "left").select(
+    return goals.join(pos, "partition", "left").select(
         "match_id", "partition", "offset", "goals_a", "goals_b",
         (F.col("position").isNull() | (F.col("offset") >= F.col("position"))).alias("resumed"))
 
