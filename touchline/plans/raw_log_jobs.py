@@ -165,23 +165,29 @@ def pressure_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_match_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per match and team: events, passes, shots, goals, cards, on-ball, in-zone and alerts."""
-    log = _log(spark, folder)
-    ev = events.with_defaults(events.typed_events(decode.decode_events(log)))
+    """Per match and team: events, passes, shots, goals, cards, on-ball, in-zone and alerts.
+
+    The counts and the pressure fold read one deduplicated frame; both
+    branches share its exchange, so the log is decoded once.
+    """
+    ev = logframes.enriched_events(_log(spark, folder))
     tname = F.col("type.name")
-    ball = events.is_ball_action()
+    ball = F.coalesce(events.is_ball_action(), F.lit(False))
     zone = ball & events.in_attack_zone(F.col("team_name"), F.col("period"), F.col("start.x"))
-    narrow = ev.select("match_id", "team_name", "partition", "offset",
+    narrow = ev.select("match_id", "team_name", "partition", "offset", "match_clock",
+                       clock.ingest_ms(F.col("timestamp")).alias("now"),
                        (tname == "PASS").alias("is_pass"), (tname == "SHOT").alias("is_shot"),
                        F.coalesce(score.is_goal(), F.lit(False)).alias("is_goal"),
-                       (tname == "CARD").alias("is_card"), F.coalesce(ball, F.lit(False)).alias("is_ball"),
-                       F.coalesce(zone, F.lit(False)).alias("is_zone")).dropDuplicates(KEY)
+                       (tname == "CARD").alias("is_card"), ball.alias("is_ball"),
+                       zone.alias("in_zone")).dropDuplicates(KEY)
     counts = narrow.groupBy("match_id", "team_name").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("is_pass").alias("passes"),
         F.count_if("is_shot").alias("shots"), F.count_if("is_goal").alias("goals"),
         F.count_if("is_card").alias("cards"), F.count_if("is_ball").alias("on_ball"),
-        F.count_if("is_zone").alias("in_zone"))
-    alerts = pressure.alerts(_folded(spark, folder)).groupBy("match_id", F.col("team").alias("team_name")) \
+        F.count_if("in_zone").alias("in_zone"))
+    acts = narrow.filter(F.col("is_ball")).select("match_id", "partition", "offset", "team_name", "in_zone",
+                                                  "now", "match_clock")
+    alerts = pressure.alerts(pressure.fold_pressure(acts)).groupBy("match_id", F.col("team").alias("team_name")) \
         .agg(F.count(F.lit(1)).alias("alerts"))
     return counts.join(alerts, ["match_id", "team_name"], "left").select(
         "match_id", "team_name", "events", "passes", "shots", "goals", "cards", "on_ball", "in_zone",
