@@ -12,7 +12,7 @@ the Spark results.
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
-SHARED = {"decoded_raw_log", "pressure_walk", "decoded_insight_log", "reader_positions"}
+SHARED = {"decoded_raw_log", "pressure_walk", "decoded_insight_log", "reader_positions", "decoded_match_files"}
 
 
 def _read(name: str) -> str:
