@@ -3,7 +3,9 @@
 Each query with a reference has its own ``sql/<query>.sql`` file.  A first
 line ``-- uses: a b key=value`` names shared parts (``sql/a.sql``) that are
 placed in front of it, and values for ``{key}`` slots in those parts (``~``
-stands for a space inside a value).  The
+stands for a space inside a value).  A file whose first line is
+``-- same as: other`` states that its query returns what ``other`` returns,
+as a live reader's final sink does for its batch job.  The
 statements run over the tables registered as views under their own names
 (``raw_log``, ``insight_log``, ``reader_commits``); tests compare them with
 the Spark results.
@@ -24,6 +26,8 @@ def statement(query: str) -> str:
     """The complete DuckDB statement for ``query``."""
     text = _read(query)
     first, _, body = text.partition("\n")
+    if first.startswith("-- same as:"):
+        return statement(first[len("-- same as:"):].strip())
     if not first.startswith("-- uses:"):
         return text
     words = first[len("-- uses:"):].split()
