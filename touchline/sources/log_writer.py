@@ -24,7 +24,8 @@ def _existing(spark: SparkSession, target: str):
         return None
 
 
-def append_records(spark: SparkSession, records: DataFrame, target: str, partitions: int = 3) -> None:
+def append_records(spark: SparkSession, records: DataFrame, target: str, partitions: int = 3,
+                   block_rows: int = scan.BLOCK_ROWS) -> None:
     """Append distinct ``records`` (key, value, timestamp, source_partition, source_offset) to ``target``.
 
     Order within a key follows (source_offset, source_partition).  Offsets
@@ -38,7 +39,8 @@ def append_records(spark: SparkSession, records: DataFrame, target: str, partiti
     spread = F.pmod(F.xxhash64(F.col("source_partition"), F.col("source_offset")), F.lit(partitions))
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).otherwise(spread)
     todo = todo.withColumn("partition", part.cast("int"))
-    numbered = scan.running_sums(todo, ["partition"], ["source_offset", "source_partition"], {"_n": F.lit(1)})
+    numbered = scan.running_sums(todo, ["partition"], ["source_offset", "source_partition"], {"_n": F.lit(1)},
+                                 block_rows)
     if existing is not None:
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
         numbered = numbered.join(F.broadcast(base), "partition", "left")
