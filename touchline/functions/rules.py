@@ -1,7 +1,7 @@
 """Constants of the match rules, gathered in one settings object.
 
-The values are the ones the original system hard-codes; each is a parameter
-of the operator that uses it, defaulting to this object.
+The values are the fixed constants of the match rules; each is a parameter of
+the operator that uses it, defaulting to this object.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ class Rules:
     # number of consecutive in-zone actions that makes an alert.
     window_ms: int = 10000
     threshold: int = 10
-    # Pause between records of the original replay, in milliseconds.
+    # Pause between records of a paced replay of the log, in milliseconds.
     replay_step_ms: int = 23
     # Stand-ins for missing values.  A keyless record is 'Game_Unknown' for
     # the score and pressure readers but 'Unknown_Game' for the shot and card

@@ -90,7 +90,7 @@ def live_pressure_alerts(actions: DataFrame, r: Rules = DEFAULT, wall_clock: boo
     ``actions`` are distinct on-ball actions with match_id, partition,
     offset, team_name, in_zone, now and match_clock.  With ``wall_clock`` the
     window runs on the reader's own clock at the moment each record is
-    applied, as the original detector does; its output then depends on
+    applied, as a detector without a clock column must; its output then depends on
     reading speed.
     """
     cols = ["match_id", "partition", "offset", "team_name", "in_zone", "now", "match_clock"]
