@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions import messages
 from touchline.functions.rules import DEFAULT
 from touchline.operators import documents, encode, events, pressure, score
+from touchline.plans import raw_log_jobs
 from touchline.sources import tables, workspace
 from touchline.sources.event_tables import DocumentEventsTable
 
@@ -89,3 +90,25 @@ def document_pressure_alerts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("seq") * F.lit(DEFAULT.replay_step_ms)).alias("now")))
     folded = pressure.fold_pressure(acts, keys=DOC_KEYS, order=DOC_ORDER)
     return pressure.alerts(folded, keys=DOC_KEYS, ids=DOC_ORDER)
+
+
+def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded document's final score beside the raw log's board for the same match id.
+
+    status is 'same' when both sources agree, 'differs' when they disagree,
+    'document_only' or 'log_only' when one source lacks the match.  Both
+    sides are per-match aggregates, so the join is between small tables.
+    """
+    docs = document_scoreboard(spark, folder).select(
+        "file_name", "match_id", F.col("goals_a").alias("document_goals_a"),
+        F.col("goals_b").alias("document_goals_b"))
+    board = raw_log_jobs.scoreboard(spark, folder).select(
+        "match_id", F.col("goals_a").alias("log_goals_a"), F.col("goals_b").alias("log_goals_b"))
+    joined = docs.join(board, "match_id", "full_outer")
+    status = (F.when(F.col("file_name").isNull(), F.lit("log_only"))
+              .when(F.col("log_goals_a").isNull(), F.lit("document_only"))
+              .when((F.col("document_goals_a") == F.col("log_goals_a"))
+                    & (F.col("document_goals_b") == F.col("log_goals_b")), F.lit("same"))
+              .otherwise(F.lit("differs")))
+    return joined.select("match_id", "file_name", "document_goals_a", "document_goals_b", "log_goals_a",
+                         "log_goals_b", status.alias("status"))
