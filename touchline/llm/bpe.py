@@ -20,8 +20,11 @@ from touchline.llm.batches import add_columns
 
 #: Stands for the end of a word; no byte-level character maps to it.
 END = "\x00"
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 400_000
 NEVER = 1 << 60
+#: In printable ASCII this cuts a chunk as the tokenizer's own rule does, without a call into it.
+ASCII_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+ASCII_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class PrefixEncoder:
@@ -46,12 +49,15 @@ class PrefixEncoder:
             left, right = map(self._marked, merge.split(" ") if isinstance(merge, str) else merge)
             self.merges[left, right] = rank
             self.formed.setdefault(left + right, (rank, left, right))
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.tokens = {i: t for t, i in self.ids.items()}
+        self.pairs: dict[int, bool] = {}
+        self.chunks: dict[str, tuple[str, str, int]] = {}
         self.words: dict[str, tuple[str, str, int]] = {}
+        self.quick = f'"{json.dumps(ASCII_RULE)[1:-1]}"' in json.dumps(spec["pre_tokenizer"]) and "Lowercase" in json.dumps(spec["normalizer"])
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
+        for token, i in self.ids.items():
             if self._whole(token):
-                self.automaton.add_word(token, token)
+                self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
 
     def _marked(self, token: str) -> str:
@@ -84,44 +90,61 @@ class PrefixEncoder:
             else:
                 until, left = l_rank, self.formed[left][2]
 
-    def compatible(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > 8 * KNOWN_WORDS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._apart(left, right, NEVER)
-        return known
-
     def encode_word(self, word: str) -> list[int]:
         """Ids of one pre-token, written in byte-level characters."""
-        last: list[str | None] = [None] * (len(word) + 1)
-        for end, token in self.automaton.iter(word + END):
-            if last[end if end < len(word) else -1] is None or end == len(word):
-                start = end + 1 - len(token)
-                if start == 0 or last[start - 1] is not None and self.compatible(last[start - 1], token):
-                    if end < len(word):
+        last = [-1] * (len(word) + 2)
+        pairs = self.pairs
+        for end, (size, token) in self.automaton.iter(word + END):
+            end += 1
+            if last[end] < 0:
+                if end == size:
+                    last[end] = token
+                    continue
+                before = last[end - size]
+                if before >= 0:
+                    pair = before << 32 | token
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        if len(pairs) >= 4 * KNOWN_WORDS:
+                            pairs.clear()
+                        fits = pairs[pair] = self._apart(self.tokens[before], self.tokens[token], NEVER)
+                    if fits:
                         last[end] = token
-                    else:
-                        last[-1] = token
-                        break
-        ids, end = [], len(word)
-        while end >= 0:
-            token = last[end]
-            ids.append(self.ids[token])
-            end -= len(token)
+        ids, end = [], len(word) + 1
+        while end:
+            ids.append(last[end])
+            end -= len(self.tokens[last[end]])
         return ids[::-1]
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """The words of a text without added tokens, normalised and in byte-level characters."""
+        if self.quick and text.isascii() and text.isprintable():
+            return ASCII_WORD.findall(text.lower())
+        clean = self.tools.normalizer.normalize_str(text) if self.tools.normalizer else text
+        return [word for word, _ in self.tools.pre_tokenizer.pre_tokenize_str(clean)]
+
+    def entry(self, ids: list[int]) -> tuple[str, str, int]:
+        return " ".join(map(str, ids)), self.decode(ids), len(ids)
+
     def encode_chunk(self, chunk: str) -> tuple[str, str, int]:
         """A run of text without a space: its ids and its decoded text, each joined by spaces, and the number of ids."""
-        ids = []
+        found = []
         for i, part in enumerate(self.special.split(chunk) if self.special else [chunk]):
             if i % 2:
-                ids.append(self.added[part])
-            elif part:
-                clean = self.tools.normalizer.normalize_str(part) if self.tools.normalizer else part
-                for word, _ in self.tools.pre_tokenizer.pre_tokenize_str(clean):
-                    ids += self.encode_word(word)
-        return " ".join(map(str, ids)), self.decode(ids), len(ids)
+                found.append(self.entry([self.added[part]]))
+                continue
+            for word in self.pre_tokens(part) if part else []:
+                entry = self.words.get(word)
+                if entry is None:
+                    if len(self.words) >= KNOWN_WORDS:
+                        self.words.clear()
+                    entry = self.words[word] = self.entry(self.encode_word(word))
+                found.append(entry)
+        return found[0] if len(found) == 1 else self.joined(found)
+
+    @staticmethod
+    def joined(found: list[tuple[str, str, int]]) -> tuple[str, str, int]:
+        return " ".join([e[0] for e in found]), " ".join([e[1] for e in found]), sum([e[2] for e in found])
 
     def decode(self, ids: list[int]) -> str:
         """Token texts joined by spaces, as a tokenizer without a decoder gives them."""
@@ -135,7 +158,7 @@ class PrefixEncoder:
         """
         if not text:
             return "", "", 0
-        known, found = self.words, []
+        known, found = self.chunks, []
         for chunk in text.replace("\n", " ").split(" "):
             entry = known.get(chunk)
             if entry is None:
@@ -144,7 +167,7 @@ class PrefixEncoder:
                 entry = known[chunk] = self.encode_chunk(chunk)
             if entry[2]:
                 found.append(entry)
-        return " ".join([e[0] for e in found]), " ".join([e[1] for e in found]), sum([e[2] for e in found])
+        return self.joined(found)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text_column: str = "text", with_ids: bool = False,

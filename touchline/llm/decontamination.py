@@ -76,6 +76,10 @@ class ItemIndex:
         self.blocks = [[np.array(x, np.int32) for x in block] for block in self.blocks]
         self.lengths = np.array([len(h) for h in self.hashes])
 
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash is a shingle of some item."""
+        return self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes
+
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of shingles; one that several items share counts for less."""
         own, other = self.counts[item], Counter(window.tolist())
@@ -96,9 +100,7 @@ class ItemIndex:
             return []
         hashes = shingle_hashes(words)
         hits = np.flatnonzero(self.filter[hashes >> np.uint64(42)])
-        hits = hits[np.isin(hashes[hits], self.known)]
-        if len(words) < SHINGLE:
-            hits = np.flatnonzero(np.isin(hashes, self.known))
+        hits = hits[self.holds(hashes[hits])]
         found: dict[int, tuple[float, int, int]] = {}
         longest = int(self.lengths.max())
         for region in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1) if len(hits) else []:
@@ -109,7 +111,8 @@ class ItemIndex:
 
     def _search_region(self, hashes: np.ndarray, low: int, high: int, threshold: float, found: dict) -> None:
         votes = bit_votes(hashes[low:high])
-        present = self.known[np.isin(self.known, hashes[low:high])].tolist()
+        near_hits = hashes[low:high]
+        present = set(near_hits[self.holds(near_hits)].tolist())
         items = {i for h in present for i in self.holders[h]}
         for length in sorted({int(self.lengths[i]) for i in items}):
             if length > high - low:

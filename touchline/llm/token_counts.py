@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 from touchline.llm.batches import add_columns
 
 KNOWN_PIECES = 400_000
+#: In printable ASCII this cuts a unit as byte-level pre-tokenizers do, without a call into them.
+ASCII_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
 #: White space that is not one lone space or line feed between two other characters, or the marker itself.
 UNEVEN = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]|\x01")
 
@@ -34,6 +36,8 @@ class PieceCounter:
     def pieces(self, text: str) -> int:
         """Tokens of a text that holds no added token."""
         tokenize = self.tokenizer.model.tokenize
+        if text.isascii() and text.isprintable() and "  " not in text and text[-1:] != " ":
+            return sum([len(tokenize(p.replace(" ", "Ġ"))) for p in ASCII_PIECE.findall(text)])
         return sum(len(tokenize(p)) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def word(self, word: str) -> int:

@@ -27,7 +27,7 @@ CODES = LETTERS ** 4
 DECAY = 0.6
 #: Offsets of the letters of a subsequence that spans up to six places.
 OFFSETS = [(a, b, c) for a, b, c in itertools.combinations(range(1, 6), 3)]
-LANDMARKS = 400
+LANDMARKS = 240
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 DROPPED = 255
 
@@ -63,14 +63,14 @@ class Alphabet:
 
 def subsequences(x: np.ndarray) -> list[tuple[float, np.ndarray]]:
     """Per pattern of gaps its weight and the subsequence that starts at each place; -1 where a word ends inside."""
+    n = len(x)
     padded = np.concatenate([x, np.zeros(5, np.uint8)]).astype(np.int32)
-    n, gap = len(x), padded == 0
-    ends = np.cumsum(gap)
-    found = []
+    ends = np.cumsum(padded == 0, dtype=np.int32)
+    inside = {c: ends[c - 1:c - 1 + n] == ends[:n] for c in (3, 4, 5)}
+    found, pairs = [], {a: padded[:n] * LETTERS + padded[a:a + n] for a in (1, 2, 3)}
+    triples = {(a, b): pairs[a] * LETTERS + padded[b:b + n] for a, b, _ in OFFSETS}
     for a, b, c in OFFSETS:
-        code = ((padded[:n] * LETTERS + padded[a:a + n]) * LETTERS + padded[b:b + n]) * LETTERS + padded[c:c + n]
-        inside = ends[c - 1:c - 1 + n] == ends[:n]
-        found.append((DECAY ** (c - 3), np.where(inside & (padded[a:a + n] > 0), code, -1)))
+        found.append((DECAY ** (c - 3), np.where(inside[c], triples[a, b] * LETTERS + padded[c:c + n], -1)))
     return found
 
 
@@ -136,13 +136,14 @@ def train_machine(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     """Linear support vector machine with squared hinge loss, by Newton steps; the last feature is the bias."""
     w = np.zeros(features.shape[1])
     keep = ridge * np.diag(np.append(np.ones(len(w) - 1), 1e-3))
-    for _ in range(25):
+    for _ in range(15):
         active = labels * (features @ w) < 1
         f, c = features[active], weights[active, None]
         new = np.linalg.solve(f.T @ (c * f) + keep, f.T @ (c[:, 0] * labels[active]))
-        if np.allclose(new, w, atol=1e-6):
+        done = np.allclose(new, w, atol=1e-4)
+        w = new
+        if done:
             break
-        w = 0.5 * (w + new)
     return w
 
 
@@ -156,7 +157,7 @@ def calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 3, seed: int = 5) -> ToxicityModel:
+def fit(texts: list[str], labels: np.ndarray, rounds: int = 2, seed: int = 5) -> ToxicityModel:
     """Trains on the sentences of labelled texts.
 
     A sentence bears its document's label, but not every sentence of a toxic
