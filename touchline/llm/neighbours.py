@@ -7,6 +7,8 @@ any.  A vector that lies in enough windows has collided often enough to be
 verified by its exact inner product.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import stored
 
-LINES = 64
+LINES = 32
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 #: Half a window's width at first and its growth, as shares of the largest norm.
-FIRST_WIDTH, GROWTH = 0.04, 1.6
+FIRST_WIDTH, GROWTH, WIDTHS = 0.02, 1.25, 24
 #: A vector is verified when it lies in this share of the windows.
 COLLISIONS = 0.55
 #: Windows grow until this share of the block has been verified.
@@ -41,31 +43,31 @@ class LineIndex:
         self.vectors, self.norm = vectors, norm
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
         projected = lifted(vectors, norm) @ self.lines
-        self.order = projected.argsort(axis=0).T.astype(np.int32).copy()
+        self.order = projected.argsort(axis=0).T.astype(np.intp).copy()
         self.sorted = np.sort(projected, axis=0).T.copy()
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Vectors that collide with the query on enough lines."""
-        length = np.linalg.norm(query)
-        centres = (np.append(query, 0) * (self.norm / length)) @ self.lines
-        enough, rows = int(np.ceil(COLLISIONS * LINES)), self.vectors.shape[0]
-        wanted, width = min(rows, k + int(VERIFIED * rows)), FIRST_WIDTH * self.norm
-        counts = np.zeros(rows, np.uint8)
-        low = high = None
-        while True:
-            new_low = [s.searchsorted(c - width) for s, c in zip(self.sorted, centres)]
-            new_high = [s.searchsorted(c + width, "right") for s, c in zip(self.sorted, centres)]
-            for i, order in enumerate(self.order):
-                if low is None:
-                    counts[order[new_low[i]:new_high[i]]] += 1
-                else:
-                    counts[order[new_low[i]:low[i]]] += 1
-                    counts[order[high[i]:new_high[i]]] += 1
-            found = np.flatnonzero(counts >= enough)
-            if len(found) >= wanted:
-                return found
-            low, high, width = new_low, new_high, width * GROWTH
-
+    def candidates(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Per query the vectors that collide with it on enough lines.
+
+        All windows together hold at least ``enough`` entries for each vector to be
+        verified, so narrower windows than that need not be counted.
+        """
+        rows = self.vectors.shape[0]
+        enough, wanted = int(np.ceil(COLLISIONS * LINES)), min(rows, k + int(VERIFIED * rows))
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        centres = (queries * (self.norm / lengths)) @ self.lines[:-1]
+        widths = np.append(FIRST_WIDTH * self.norm * GROWTH ** np.arange(WIDTHS), np.inf)
+        low = np.stack([s.searchsorted(c[:, None] - widths) for s, c in zip(self.sorted, centres.T)], axis=2)
+        high = np.stack([s.searchsorted(c[:, None] + widths, "right") for s, c in zip(self.sorted, centres.T)], axis=2)
+        first = ((high - low).sum(2) >= wanted * enough).argmax(1)
+        for query, at in enumerate(first):
+            while True:
+                windows = [order[a:b] for order, a, b in zip(self.order, low[query, at].tolist(), high[query, at].tolist())]
+                found = np.flatnonzero(np.bincount(np.concatenate(windows), minlength=rows) >= enough)
+                if len(found) >= wanted:
+                    break
+                at += 1
+            yield found
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -107,10 +109,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
                 ids, queries = (np.asarray(x.field("id")) for x in (base, asked))
                 matrix, wanted = (np.asarray(x.field("v").flatten()).reshape(len(x), -1) for x in (base, asked))
                 index, out = LineIndex(matrix, norm, seed), []
-                for query_id, query in zip(queries, wanted):
-                    found = index.candidates(query, k + 1)
+                for query_id, query, found in zip(queries, wanted, index.candidates(wanted, k + 1)):
                     found = found[ids[found] != query_id]
-                    scores = np.einsum("ij,j->i", matrix[found], query)
+                    scores = matrix[found] @ query
+                    if len(found) > k:
+                        near = scores >= np.partition(scores, -k)[-k]
+                        found, scores = found[near], scores[near]
                     best = np.lexsort((ids[found], -scores))[:k]
                     out.append((np.full(len(best), query_id), ids[found][best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "id", "score"])
