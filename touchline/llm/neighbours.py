@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import stored
 
-LINES = 32
+LINES = 40
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 #: Half a window's width at first and its growth, as shares of the largest norm.
