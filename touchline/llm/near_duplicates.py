@@ -126,14 +126,15 @@ def _signed(value: int) -> int:
 def part_keys(fps: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
     """(part, value, exact, fp): each fingerprint under its value in every part, and where the threshold
     is one also under the values with one more bit set; values one bit apart then share a key."""
-    keys = []
-    for part, (group, threshold) in enumerate(plan):
+    def entry(part, value, exact):
+        return F.struct(F.lit(part).alias("part"), value.alias("value"), F.lit(exact).alias("exact"))
+
+    def keys_of(part, group, threshold):
         value = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in group))))
-        entry = lambda v, exact, part=part: F.struct(F.lit(part).alias("part"), v.alias("value"), F.lit(exact).alias("exact"))
-        keys.append(F.array(entry(value, 1)))
-        if threshold:
-            unset = F.filter(F.array(*(F.lit(_signed(1 << b)) for b in group)), lambda b: F.col("fp").bitwiseAND(b) == 0)
-            keys.append(F.transform(unset, lambda b, value=value, entry=entry: entry(value.bitwiseOR(b), 0)))
+        unset = F.filter(F.array(*(F.lit(_signed(1 << b)) for b in group)), lambda b: F.col("fp").bitwiseAND(b) == 0)
+        more = [F.transform(unset, lambda b: entry(part, value.bitwiseOR(b), 0))] if threshold else []
+        return [F.array(entry(part, value, 1)), *more]
+    keys = [k for part, (group, threshold) in enumerate(plan) for k in keys_of(part, group, threshold)]
     return fps.select("fp", F.explode(F.concat(*keys)).alias("k")).select("k.*", "fp")
 
 

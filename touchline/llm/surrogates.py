@@ -89,7 +89,8 @@ def shaped(surrogate: str, original: str, kind: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), original)
     if kind.startswith("name"):
         return surrogate.upper() if original.isupper() else surrogate.title()
-    return surrogate.upper() if kind == "email" and original.isupper() else surrogate
+    local, at, domain = surrogate.partition("@")
+    return local.upper() + at + domain if at and original.partition("@")[0].isupper() else surrogate
 
 
 def assign(found: DataFrame, key: bytes) -> DataFrame:
