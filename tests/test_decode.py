@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import log_frame
 
+from touchline.streaming import jobs
 from touchline.operators import decode, encode
 
 # The event texts below are made up for the test.
@@ -104,3 +105,18 @@ def test_insight_decoding(spark):
         return sorted(tuple("" if v is None else v for v in (r.match_id, r.team, r.insight, r.match_clock))
                       for r in rows)
     assert fields(back.collect()) == fields(accepted.values())
+
+
+def test_a_value_is_exactly_one_object(spark):
+    values = ['{"period": 1} junk', '{"period": 1}{}', '{"period": 1},{}', "null x", '\n {"period": 1}\n']
+    log = log_frame(spark, [("k", v, 0, i) for i, v in enumerate(values)])
+    assert {r.offset: r.reason for r in decode.rejected_events(log).collect()} == dict.fromkeys(range(4), "malformed")
+    assert [(r.offset, r.period) for r in decode.decode_events(log).collect()] == [(4, 1)]
+    insights = log_frame(spark, [("k", v, 0, i) for i, v in enumerate(['{"team": "A"} x', '\t{"team": "A"}'])])
+    assert [r.offset for r in decode.rejected_insights(insights).collect()] == [0]
+
+
+def test_insight_offsets_differ_between_all_partitions(spark):
+    records = spark.createDataFrame([("G", "{}", p, o) for p in (0, 1, 1024, 5000) for o in (0, 1, 2, 1024)],
+                                    "match_id string, value string, partition int, offset long")
+    assert jobs.insight_log_rows(records).select("offset").distinct().count() == 16

@@ -65,7 +65,7 @@ def test_upsert_replaces_and_is_order_free(spark):
     for order in ([first, second, broken, copy], [copy, broken, second, first], [second, first, second]):
         table = DocumentEventsTable(workspace.fresh_dir(spark, "upsert-test"))
         for row in order:
-            table.merge(documents.normalize_documents(files(spark, [row])))
+            table.merge(documents.delivered_rows(files(spark, [row])))
         got = sorted((r.file_name, r.seq, r.type.name, r.modified_at) for r in table.read(spark).collect())
         current = sorted((r.file_name, r.seq, r.type.name, r.modified_at)
                          for r in documents.current_events(files(spark, sorted(set(order)))).collect())
@@ -75,3 +75,27 @@ def test_upsert_replaces_and_is_order_free(spark):
                 want = got
             assert got == want
     assert [g[2] for g in want if g[0] == "in/Game_1.json"] == ["PASS", "SHOT"]
+
+
+def test_an_empty_later_delivery_removes_the_earlier_events(spark):
+    later = T0 + datetime.timedelta(hours=1)
+    first, empty = ("in/Game_1.json", doc([event(1)]), T0), ("in/Game_1.json", doc([]), later)
+    assert documents.current_events(files(spark, [first, empty])).count() == 0
+    for order in ([first, empty], [empty, first]):
+        table = DocumentEventsTable(workspace.fresh_dir(spark, "upsert-test"))
+        for row in order:
+            table.merge(documents.delivered_rows(files(spark, [row])))
+        assert table.read(spark).count() == 0
+
+
+def test_long_documents_give_the_same_rows(spark, monkeypatch):
+    events = [event(1, "SHOT", subtypes={"id": 9, "name": "GOAL"}), event(2, start={"frame": 1, "time": 0.10, "x": 1e-3, "y": None})]
+    bodies = [doc(events), doc(event(1)), doc(None), json.dumps({"data": None}), doc([]), doc(events)[:-9], doc([event(1, period="x")]),
+              doc([None, event(1)]), doc(["text"]), doc([7]), "[1]", "", doc([event(1, note='say "hi"\n')])]
+    df = files(spark, [(f"in/Game_{i}.json", body, T0) for i, body in enumerate(bodies)])
+
+    def results():
+        return [sorted(map(str, job(df).collect())) for job in (documents.normalize_documents, documents.rejected_documents)]
+    expected = results()
+    monkeypatch.setattr(documents, "VARIANT_BYTES", 0)
+    assert results() == expected

@@ -143,7 +143,7 @@ def decode_event_columns(df: DataFrame, vcol: str, lone_subtypes_ok: bool = Fals
     reasons.append(_list_reason(sub, k("subtypes"), lone_subtypes_ok))
     reasons += [_int_reason(k(m), t(m)) for m in ["index", "period"]]
     found = F.array(*reasons)
-    is_object = F.coalesce(F.ltrim(F.col("value")).startswith("{") & v.isNotNull(), F.lit(False)) \
+    is_object = F.coalesce(F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{") & v.isNotNull(), F.lit(False)) \
         if "value" in base else F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
     reason = (F.when(~is_object, F.lit(MALFORMED))
               .when(F.array_contains(found, UNKNOWN_FIELD), F.lit(UNKNOWN_FIELD))
@@ -170,7 +170,7 @@ def decode_insight_columns(df: DataFrame, vcol: str) -> DataFrame:
     for n in INSIGHT_MEMBERS:
         kn = F.col(f"_k_{n}")
         wrong = wrong | ~(_absent(kn) | (kn == "STRING"))
-    is_object = F.coalesce(F.ltrim(F.col("value")).startswith("{") & v.isNotNull(), F.lit(False))
+    is_object = F.coalesce(F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{") & v.isNotNull(), F.lit(False))
     reason = (F.when(~is_object, F.lit(MALFORMED))
               .when(_unknown_keys(v, INSIGHT_MEMBERS), F.lit(UNKNOWN_FIELD))
               .when(wrong, F.lit(WRONG_SHAPE)))

@@ -28,6 +28,13 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["partition", "offset"])
 
 
+def _parsed(log: DataFrame) -> DataFrame:
+    """The log with ``_v``, its value as the only element of a JSON list: text after an object is then malformed."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$", "array<variant>")
+    only = F.when(F.size("_listed") == 1, F.element_at("_listed", 1))
+    return log.withColumn("_listed", listed).withColumn("_v", only).drop("_listed")
+
+
 def with_event_decoding(log: DataFrame, lone_subtypes_ok: bool = False) -> DataFrame:
     """Add ``null_event``, ``reject_reason`` and the nine event members to a log frame.
 
@@ -35,7 +42,7 @@ def with_event_decoding(log: DataFrame, lone_subtypes_ok: bool = False) -> DataF
     members null.  Every other value is decoded; ``reject_reason`` tells why a
     value cannot be read, or is null.
     """
-    parsed = log.withColumn("_v", F.try_parse_json(F.col("value")))
+    parsed = _parsed(log)
     decoded = jsonshape.decode_event_columns(parsed, "_v", lone_subtypes_ok)
     is_null = F.col("value").isNull() | F.coalesce(F.is_variant_null(F.col("_v")), F.lit(False))
     cols = [c for c in log.columns]
@@ -85,7 +92,7 @@ def rejected_events(log: DataFrame, with_value: bool = False) -> DataFrame:
 
 def with_insight_decoding(log: DataFrame) -> DataFrame:
     """Add ``null_event``, ``reject_reason`` and the insight columns to an insight log frame."""
-    parsed = log.withColumn("_v", F.try_parse_json(F.col("value")))
+    parsed = _parsed(log)
     decoded = jsonshape.decode_insight_columns(parsed, "_v")
     is_null = F.col("value").isNull() | F.coalesce(F.is_variant_null(F.col("_v")), F.lit(False))
     return decoded.select(

@@ -40,7 +40,7 @@ def upsert_match_events(spark: SparkSession, folder: str) -> DataFrame:
     a re-delivered file replaces all earlier events of that file.
     """
     table = DocumentEventsTable(workspace.fresh_dir(spark, "match-events"))
-    table.merge(documents.normalize_documents(_files(spark, folder)))
+    table.merge(documents.delivered_rows(_files(spark, folder)))
     return table.read(spark)
 
 

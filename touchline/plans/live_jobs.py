@@ -190,10 +190,10 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("position").isNull() | (F.col("offset") >= F.col("position"))).alias("resumed"))
 
 
-def ingest_documents(spark: SparkSession, landing: str) -> DataFrame:
-    """Publish every delivery landed in ``landing`` (delivery records) and return the published events."""
+def stream_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the delivered match documents as a stream and return the published events."""
     from touchline.streaming.documents import DocumentIngest, delivery_stream
     work = workspace.fresh_dir(spark, "document-ingest")
     sink = DocumentIngest(f"{work}/out")
-    run_available(delivery_stream(spark, landing), f"{work}/checkpoint", sink=sink)
+    run_available(delivery_stream(spark, tables.table_path(folder, "match_files")), f"{work}/checkpoint", sink=sink)
     return sink.events(spark)

@@ -45,7 +45,9 @@ current_events AS (
     SELECT n.file_name, n.match_id, n.seq, n.modified_at, n."index", n.team, n."type", n.subtypes, n."start",
            n."end", n.period, n."from", n."to"
     FROM normalized n
-    JOIN (SELECT file_name, max(modified_at) AS modified_at FROM normalized GROUP BY 1) l USING (file_name, modified_at)
+    JOIN (SELECT d.file_name, max(d.modified_at) AS modified_at
+          FROM deliveries d LEFT JOIN first_bad b USING (file_name, modified_at)
+          WHERE d.fault IS NULL AND b.seq IS NULL GROUP BY 1) l USING (file_name, modified_at)
 ),
 doc_events AS (
     SELECT *, coalesce(team.name, 'Unknown') AS team_name,

@@ -1,17 +1,19 @@
 """A persistent match-events table maintained from document deliveries.
 
 The table is a folder of Parquet snapshots.  Each merge writes a complete new
-snapshot next to the old ones and then records it as current in a small
-pointer file; readers only follow the pointer, so a merge that stops half
-way leaves the previous snapshot in force.
+snapshot next to the old ones and then adds a numbered pointer to it; readers
+follow the pointer with the greatest number, so a merge that stops half way
+leaves the previous snapshot in force.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.schema import EVENT, EVENT_FIELDS
 from touchline.operators import documents
+from touchline.sources.tables import read_if_present
 
 COLUMNS = ["file_name", "match_id", "seq", "modified_at"] + EVENT_FIELDS
 
@@ -21,29 +23,29 @@ class DocumentEventsTable:
         self.path = path.rstrip("/")
 
     def _pointer(self, spark: SparkSession):
-        try:
-            rows = spark.read.text(f"{self.path}/_current").collect()
-        except Exception:
-            return None
-        return rows[-1][0] if rows else None
+        """Number and snapshot of the latest pointer, or None before the first merge."""
+        pointers = read_if_present(lambda: spark.read.schema("value string, version long").text(f"{self.path}/pointers"))
+        return None if pointers is None else pointers.orderBy(F.desc("version")).first()
 
     def _empty(self, spark: SparkSession) -> DataFrame:
         schema = "file_name string, match_id string, seq bigint, modified_at timestamp, " + ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" for f in EVENT.fields)
         return spark.createDataFrame([], schema)
 
+    def _rows(self, spark: SparkSession, pointer) -> DataFrame:
+        return self._empty(spark) if pointer is None else spark.read.parquet(f"{self.path}/{pointer.value}").select(*COLUMNS)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        current = self._pointer(spark)
-        if current is None:
-            return self._empty(spark)
-        return spark.read.parquet(f"{self.path}/{current}").select(*COLUMNS)
-
-    def merge(self, normalized: DataFrame) -> None:
-        """Merge normalized events (rows of accepted deliveries) into the table."""
-        spark = normalized.sparkSession
-        merged = documents.merge_events(self.read(spark), normalized.select(*COLUMNS))
+        """The current events; the rows that stand for deliveries are left out."""
+        return self._rows(spark, self._pointer(spark)).where("seq is not null")
+
+    def merge(self, delivered: DataFrame) -> None:
+        """Merge the rows of accepted deliveries, as ``documents.delivered_rows`` gives them, into the table."""
+        spark = delivered.sparkSession
+        pointer = self._pointer(spark)
+        merged = documents.merge_events(self._rows(spark, pointer), delivered.select(*COLUMNS))
         snapshot = f"snapshot-{uuid.uuid4().hex[:12]}"
         merged.repartition("file_name").sortWithinPartitions("file_name", "seq") \
             .write.mode("errorifexists").parquet(f"{self.path}/{snapshot}")
-        spark.createDataFrame([(snapshot,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{self.path}/_current")
+        version = pointer.version + 1 if pointer else 1
+        spark.createDataFrame([(snapshot,)], "value string").coalesce(1).write.text(f"{self.path}/pointers/version={version}")

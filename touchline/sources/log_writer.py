@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import scan
+from touchline.sources.tables import read_if_present
 
 LOG_COLUMNS = ["key", "value", "timestamp", "partition", "offset"]
 SOURCE = ["source_partition", "source_offset"]
 
 
 def _existing(spark: SparkSession, target: str):
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
+    return read_if_present(lambda: spark.read.parquet(target))
 
 
 def append_records(spark: SparkSession, records: DataFrame, target: str, partitions: int = 3,

@@ -8,7 +8,6 @@ folder on this machine is used instead; on a cluster the setting is
 required.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -30,8 +29,5 @@ def base_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder name under the checkpoint folder for one run of ``name``."""
-    path = f"{base_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The name of a new folder under the checkpoint folder for one run of ``name``."""
+    return f"{base_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

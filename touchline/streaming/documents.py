@@ -3,7 +3,7 @@
 Two sources feed the same ingest:
 
 * :func:`delivery_stream` reads delivery records (file_name, body,
-  modified_at) landed as JSON lines, which keeps each delivery's exact
+  modified_at) landed as Parquet, which keeps each delivery's exact
   modification time;
 * :func:`file_stream` reads whole document files as they land in a folder,
   taking the name and modification time from the file itself.
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.schema import MATCH_FILES
 from touchline.operators import documents, encode
+from touchline.streaming.sinks import log_stream
 
 
-def delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Delivery records landed as JSON lines, in the fixed match-files schema."""
-    return spark.readStream.schema(MATCH_FILES).json(landing)
+def delivery_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery records landed as Parquet, in the fixed match-files schema."""
+    return log_stream(spark, path, schema=MATCH_FILES)
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataFrame:

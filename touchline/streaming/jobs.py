@@ -92,20 +92,20 @@ def insight_feed(insight_log: DataFrame) -> DataFrame:
     return feeds.insight_feed(kept, extra)
 
 
-# A raw partition number fits below this factor in an insight record's offset.
-RAW_PARTITIONS_MAX = 1024
+# Bits of an insight record's offset that hold the raw record's offset; the raw partition stands above them.
+RAW_OFFSET_BITS = 44
 
 
 def insight_log_rows(records: DataFrame) -> DataFrame:
     """Insight records as rows of a file-backed insight log.
 
     One partition; the offset is derived from the raw record that caused the
-    insight (offset * 1024 + partition), so it is unique, increases with the
-    raw log's order and is the same when a batch is re-run.  The causing
+    insight (its partition above its offset), so it is unique, increases with the
+    order of each raw partition and is the same when a batch is re-run.  The causing
     record is also kept as ``source_partition`` and ``source_offset``.
     """
     return records.select(
         F.col("match_id").alias("key"), "value", F.lit(0).alias("partition"),
-        (F.col("offset") * RAW_PARTITIONS_MAX + F.col("partition")).alias("offset"),
+        (F.shiftleft(F.col("partition").cast("long"), RAW_OFFSET_BITS) + F.col("offset")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
