@@ -20,7 +20,7 @@ from touchline.llm.batches import add_columns
 
 #: Stands for the end of a word; no byte-level character maps to it.
 END = "\x00"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 NEVER = 1 << 60
 #: In printable ASCII this cuts a chunk as the tokenizer's own rule does, without a call into it.
 ASCII_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
