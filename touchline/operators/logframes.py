@@ -9,22 +9,41 @@ small rows that survive.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import clock
+from touchline.functions import clock, rules
 from touchline.functions.rules import DEFAULT, Rules
 from touchline.operators import decode, events, scan
 
 KEY = ["partition", "offset"]
 
 
-def enriched_events(log: DataFrame, r: Rules = DEFAULT, on_error: str = "drop") -> DataFrame:
-    """Typed events with defaults and match clock; copies not yet removed."""
+def mentioning(log: DataFrame, types) -> DataFrame:
+    """Records whose text can hold an event of one of ``types``.
+
+    The text of such an event spells the name out or writes some letter as a
+    ``\\u`` escape, so most other records are left out before they are decoded.
+    """
+    value = F.col("value")
+    can_hold = value.contains("\\u")
+    for name in types:
+        can_hold = can_hold | value.contains(name)
+    return log.filter(can_hold)
+
+
+def enriched_events(log: DataFrame, r: Rules = DEFAULT, on_error: str = "drop", types=None) -> DataFrame:
+    """Typed events with defaults and match clock; copies not yet removed.
+
+    A caller that keeps only some event ``types`` names them, and other records
+    are then mostly not decoded, unless an undecodable record must stop the job.
+    """
+    if types and on_error == "drop":
+        log = mentioning(log, types)
     typed = events.typed_events(decode.decode_events(log, on_error))
     return events.with_match_clock(events.with_defaults(typed, r))
 
 
 def actions_undeduplicated(log: DataFrame, r: Rules = DEFAULT) -> DataFrame:
     """On-ball actions with zone flag, record timestamp and match clock, copies kept."""
-    ev = events.ball_actions(enriched_events(log, r))
+    ev = events.ball_actions(enriched_events(log, r, types=rules.BALL_ACTION_TYPES))
     narrow = ev.select("match_id", "partition", "offset", "timestamp", "team_name", "type_name", "period",
                        F.col("start.x").alias("x"), F.col("start.time").alias("start_time"), "match_clock")
     return events.with_attack_zone(narrow, r)

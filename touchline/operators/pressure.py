@@ -13,14 +13,15 @@ The rule, per match over its on-ball actions in log order:
 
 It looks like a tumbling, sliding or session window and is none of them.
 
-Batch plan.  A team change resets the whole state, so the actions split into
-independent *runs* (maximal stretches between team changes among in-zone
-actions).  Run numbers come from a blocked scan (:mod:`scan`), which stays
+Batch plan.  A team change resets the whole state, and so does an in-zone action
+later than any window before it could last.  The actions thus split into
+independent *runs*, also where one team has the ball for a whole match.  Run numbers come from a blocked scan (:mod:`scan`), which stays
 parallel inside a huge match.  Each run is then folded in order by a
 streaming ``mapInPandas`` over partitions sorted by (match, run, order): the
 fold reads Arrow batches one at a time and carries three values between
 rows, so memory stays flat however long a run is.  The same step function
-drives the live detector's per-match state.
+drives the live detector's per-match state.  Without expiry the streak is a
+count of in-zone actions since the last break, which needs no Python.
 """
 
 import sys
@@ -29,7 +30,7 @@ from typing import Optional
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,13 +143,22 @@ def fold_pressure(actions: DataFrame, keys=("match_id",), order=("offset", "part
 def fold_pressure_no_expiry(actions: DataFrame, keys=("match_id",), order=("offset", "partition"),
                             threshold: Optional[int] = None, r: Rules = DEFAULT,
                             block_rows: int = scan.BLOCK_ROWS, distinct_on=None) -> DataFrame:
-    """The pressure rule with window expiry turned off, as when a backlog is read at once."""
+    """The pressure rule with window expiry turned off, as when a backlog is read at once.
+
+    Adds ``run``, ``streak`` and ``alert``.
+    """
     thr = r.threshold if threshold is None else threshold
-    return _fold(actions, list(keys), list(order), None, thr, block_rows, distinct_on)
+    runs = scan.team_runs(actions, keys, order, block_rows=block_rows, distinct_on=distinct_on)
+    spell = Window.partitionBy(*keys, "run", "breaks").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = runs.withColumn("_n", F.count_if("in_zone").over(spell))
+    streak = F.when(F.col("in_zone"), (F.col("_n") - 1) % thr + 1).otherwise(0).cast("int")
+    return counted.select(*actions.columns, "run", streak.alias("streak"), (streak == thr).alias("alert"))
 
 
 def _fold(actions, keys, order, window_ms, threshold, block_rows, distinct_on=None):
-    runs = scan.team_runs(actions, keys, order, block_rows=block_rows, distinct_on=distinct_on)
+    runs = scan.team_runs(actions, keys, order, window_ms=window_ms, block_rows=block_rows,
+                          distinct_on=distinct_on).drop("breaks")
     schema = _fold_schema(runs, order)
     sorted_runs = runs.repartition(*keys, "run").sortWithinPartitions(*keys, "run", *order)
     return sorted_runs.mapInPandas(_make_fold(keys, order, window_ms, threshold), schema)

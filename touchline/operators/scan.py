@@ -6,6 +6,10 @@ can hold a large share of a log.  These helpers cut every key into blocks of
 consecutive positions, scan each block in its own task, scan the small table
 of block totals, and add the carry back with one join.  The big frame is
 shuffled once, on (key, block); the block table has one row per block.
+
+A block's totals are read off its last row, taken whole.  Both sides of the
+join then need the same columns below the shuffle, so Spark runs the shuffle,
+and the decoding under it, once and reuses it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +24,12 @@ def block_of(position: Column, block_rows: int = BLOCK_ROWS) -> Column:
     return F.floor(position / F.lit(block_rows)).cast("long")
 
 
+def last_row(df: DataFrame, order, where: Column = None) -> Column:
+    """Aggregate: the group's last row in ``order`` (among those that satisfy ``where``), as a struct."""
+    position = F.struct(*order)
+    return F.max_by(F.struct(*df.columns), position if where is None else F.when(where, position))
+
+
 def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add inclusive running sums of ``values`` (name -> integer Column) per ``keys`` in ``order``.
 
@@ -32,9 +42,9 @@ def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLO
     part = keys + ["_blk"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", *[F.sum(f"_x_{n}").over(w).alias(f"_l_{n}") for n in values])
-    totals = local.groupBy(*part).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in values])
+    totals = local.groupBy(*part).agg(last_row(local, order).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_c_{n}")
+    carry = totals.select(*part, *[F.coalesce(F.sum(F.col(f"_last._l_{n}")).over(wb), F.lit(0)).alias(f"_c_{n}")
                                    for n in values])
     out = local.join(carry, on=part, how="inner")
     kept = [c for c in df.columns if c not in values]
@@ -42,42 +52,45 @@ def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLO
 
 
 def team_runs(actions: DataFrame, keys, order, team: str = "team_name", flag: str = "in_zone",
-              block_rows: int = BLOCK_ROWS, distinct_on=None) -> DataFrame:
-    """Add ``run``: the number of team changes among flagged rows up to this row.
+              now: str = "now", window_ms: int = None, block_rows: int = BLOCK_ROWS, distinct_on=None) -> DataFrame:
+    """Add ``run`` and ``breaks``: how many runs have begun, and how many unflagged rows came, up to this row.
 
-    The first flagged row of a key opens run 1; each flagged row whose team
-    differs from the previous flagged row's team opens the next run.
-    Unflagged rows belong to the run of the last flagged row before them (0
-    before the first).  Team columns must not be null.
+    A flagged row begins a run if it is its key's first, if the previous flagged
+    row has another team, or, with ``window_ms``, if its clock ``now`` is more than
+    that past the latest clock of all flagged rows before it: no window opened
+    earlier can then still be open.  Unflagged rows belong to the run of the last
+    flagged row before them (0 before the first).  Team columns must not be null.
 
     ``distinct_on`` names columns that identify a row; copies are then
     dropped inside the scan's own shuffle (copies share key and block), so
     removing them costs no exchange of its own.
     """
     keys, order = list(keys), list(order)
+    part = keys + ["_blk"]
+    flagged = F.col(flag)
     d = actions.withColumn("_blk", block_of(F.col(order[0]), block_rows))
     if distinct_on:
-        d = d.repartition(*keys, "_blk").dropDuplicates(keys + ["_blk"] + list(distinct_on))
-    part = keys + ["_blk"]
+        d = d.repartition(*part).dropDuplicates(part + list(distinct_on))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged_team = F.when(F.col(flag), F.col(team))
-    prev = F.last(flagged_team, ignorenulls=True).over(before)
-    s1 = d.select("*", prev.alias("_prev"),
-                  F.sum(F.col(flag).cast("int")).over(upto).alias("_seen"))
-    change = (F.col(flag) & F.col("_prev").isNotNull() & (F.col(team) != F.col("_prev"))).cast("int")
-    s2 = s1.select("*", F.sum(change).over(upto).alias("_lchg"), change.alias("_chg"))
-    ordkey = F.struct(*order)
-    totals = s2.groupBy(*part).agg(
-        F.min_by(F.col(team), F.when(F.col(flag), ordkey)).alias("_first_team"),
-        F.max_by(F.col(team), F.when(F.col(flag), ordkey)).alias("_last_team"),
-        F.sum("_chg").alias("_nchg"))
-    wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    t1 = totals.select("*", F.last("_last_team", ignorenulls=True).over(wb).alias("_carry_team"))
-    first_change = (F.col("_first_team").isNotNull()
-                    & (F.col("_carry_team").isNull() | (F.col("_first_team") != F.col("_carry_team")))).cast("long")
-    t2 = t1.select(*part, first_change.alias("_fchg"), (F.col("_nchg") + first_change).alias("_bchg"))
-    carry = t2.select(*part, "_fchg", F.coalesce(F.sum("_bchg").over(wb), F.lit(0)).alias("_base"))
-    out = s2.join(carry, on=part, how="inner")
-    run = F.col("_base") + F.when(F.col("_seen") > 0, F.col("_fchg")).otherwise(F.lit(0)) + F.col("_lchg")
-    return out.select(*actions.columns, run.cast("long").alias("run"))
+
+    ends = d.groupBy(*part).agg(last_row(d, order, flagged).alias("_last"),
+                                F.max(F.when(flagged, F.col(now))).alias("_latest"))
+    known = ends.select(*part, F.last("_last", ignorenulls=True).over(earlier_blocks)[team].alias("_known_team"),
+                        F.max("_latest").over(earlier_blocks).alias("_known_latest"))
+    seen = d.join(known, part).select(
+        *d.columns,
+        F.coalesce(F.last(F.when(flagged, F.col(team)), ignorenulls=True).over(before), "_known_team").alias("_team"),
+        F.greatest(F.max(F.when(flagged, F.col(now))).over(before), "_known_latest").alias("_latest"))
+    begins = F.col("_team").isNull() | (F.col(team) != F.col("_team"))
+    if window_ms is not None:
+        begins = begins | (F.col(now) - F.col("_latest") > window_ms)
+    counted = seen.select(*d.columns, F.count_if(flagged & begins).over(upto).alias("_runs"),
+                          F.count_if(~flagged).over(upto).alias("_breaks"))
+
+    totals = counted.groupBy(*part).agg(last_row(counted, order).alias("_last"))
+    carry = totals.select(*part, *[F.coalesce(F.sum(F.col(f"_last.{c}")).over(earlier_blocks), F.lit(0)).alias(f"{c}_before")
+                                   for c in ("_runs", "_breaks")])
+    return counted.join(carry, part).select(*actions.columns, (F.col("_runs") + F.col("_runs_before")).alias("run"),
+                                            (F.col("_breaks") + F.col("_breaks_before")).alias("breaks"))

@@ -8,7 +8,7 @@ them.  Within a match, records are ordered by offset, then partition.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions import clock
+from touchline.functions import clock, rules
 from touchline.functions.rules import DEFAULT
 from touchline.operators import decode, encode, events, feeds, logframes, pressure, score
 from touchline.sources import tables
@@ -57,22 +57,22 @@ def match_clock(spark: SparkSession, folder: str) -> DataFrame:
 
 def shot_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert line per distinct SHOT record."""
-    return feeds.shot_alerts(logframes.enriched_events(_log(spark, folder))).dropDuplicates(KEY)
+    return feeds.shot_alerts(logframes.enriched_events(_log(spark, folder), types=[rules.SHOT])).dropDuplicates(KEY)
 
 
 def card_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One warning line per distinct CARD record."""
-    return feeds.card_alerts(logframes.enriched_events(_log(spark, folder))).dropDuplicates(KEY)
+    return feeds.card_alerts(logframes.enriched_events(_log(spark, folder), types=[rules.CARD])).dropDuplicates(KEY)
 
 
 def pass_commentary(spark: SparkSession, folder: str) -> DataFrame:
     """One commentary line per distinct PASS record."""
-    return feeds.pass_commentary(logframes.enriched_events(_log(spark, folder))).dropDuplicates(KEY)
+    return feeds.pass_commentary(logframes.enriched_events(_log(spark, folder), types=[rules.PASS])).dropDuplicates(KEY)
 
 
 def goals(spark: SparkSession, folder: str) -> DataFrame:
     """Every goal with the side it counts for."""
-    g = score.goals(logframes.enriched_events(_log(spark, folder)))
+    g = score.goals(logframes.enriched_events(_log(spark, folder), types=[rules.SHOT]))
     return g.select("match_id", "partition", "offset", "side", "match_clock").dropDuplicates(KEY)
 
 
@@ -115,10 +115,11 @@ def pressure_clock(spark: SparkSession, folder: str) -> DataFrame:
         clock.match_ms(F.struct(F.col("start_time").alias("time"))).alias("match_ms"))
 
 
-def _folded(spark, folder, source="ingest", expire=True):
+def _folded(log, source="ingest", expire=True):
     # Copies are dropped inside the fold's first shuffle (replay positions
     # need distinct records before their join).
-    acts = logframes.clocked_actions(_log(spark, folder), source, distinct=False)
+    acts = logframes.clocked_actions(log, source, distinct=False).select(
+        "match_id", "partition", "offset", "team_name", "in_zone", "now", "match_clock")
     if expire:
         return pressure.fold_pressure(acts, distinct_on=KEY)
     return pressure.fold_pressure_no_expiry(acts, distinct_on=KEY)
@@ -126,37 +127,37 @@ def _folded(spark, folder, source="ingest", expire=True):
 
 def pressure_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every in-zone action with its pressure window's anchor, on the record clock."""
-    return pressure.windows(_folded(spark, folder))
+    return pressure.windows(_folded(_log(spark, folder)))
 
 
 def pressure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every on-ball action with the pressure streak it leaves, on the record clock."""
-    return pressure.streaks(_folded(spark, folder))
+    return pressure.streaks(_folded(_log(spark, folder)))
 
 
 def pressure_alerts_ingest_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Pressure alerts with the 10 s window timed on record timestamps."""
-    return pressure.alerts(_folded(spark, folder, "ingest"))
+    return pressure.alerts(_folded(_log(spark, folder), "ingest"))
 
 
 def pressure_alerts_replay_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Pressure alerts with the window timed as a 23 ms-per-record replay."""
-    return pressure.alerts(_folded(spark, folder, "replay"))
+    return pressure.alerts(_folded(_log(spark, folder), "replay"))
 
 
 def pressure_alerts_match_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Pressure alerts with the window timed on each action's match time."""
-    return pressure.alerts(_folded(spark, folder, "match"))
+    return pressure.alerts(_folded(_log(spark, folder), "match"))
 
 
 def pressure_alerts_no_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Pressure alerts with window expiry turned off."""
-    return pressure.alerts(_folded(spark, folder, "ingest", expire=False))
+    return pressure.alerts(_folded(_log(spark, folder), "ingest", expire=False))
 
 
 def pressure_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's detector state after the whole log, on the record clock."""
-    return pressure.state(_folded(spark, folder))
+    return pressure.state(_folded(_log(spark, folder)))
 
 
 def pressure_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +197,7 @@ def team_match_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def pass_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How often each player passed to each team-mate, per match and team."""
-    ev = logframes.enriched_events(_log(spark, folder))
+    ev = logframes.enriched_events(_log(spark, folder), types=[rules.PASS])
     ev2 = ev.filter(F.col("type.name") == "PASS").select(
         "match_id", "team_name", "partition", "offset",
         F.coalesce(F.col("from.name"), F.lit(DEFAULT.unknown_name)).alias("passer"),

@@ -18,7 +18,7 @@ as for a Kafka source, which never repeats an offset.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import clock
+from touchline.functions import clock, rules
 from touchline.functions.rules import DEFAULT, Rules
 from touchline.functions.rows import keep_where
 from touchline.operators import decode, encode, events, feeds, logframes, score
@@ -32,15 +32,15 @@ def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
 
 
 def shot_feed(log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
-    return _dedupe(feeds.shot_alerts(logframes.enriched_events(log, on_error=on_error)), dedupe)
+    return _dedupe(feeds.shot_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.SHOT])), dedupe)
 
 
 def card_feed(log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
-    return _dedupe(feeds.card_alerts(logframes.enriched_events(log, on_error=on_error)), dedupe)
+    return _dedupe(feeds.card_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.CARD])), dedupe)
 
 
 def pass_feed(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    return _dedupe(feeds.pass_commentary(logframes.enriched_events(log)), dedupe)
+    return _dedupe(feeds.pass_commentary(logframes.enriched_events(log, types=[rules.PASS])), dedupe)
 
 
 def quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -50,7 +50,7 @@ def quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def score_feed(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per goal with the match score after it."""
-    g = score.goals(logframes.enriched_events(log)).select("match_id", "partition", "offset", "side",
+    g = score.goals(logframes.enriched_events(log, types=[rules.SHOT])).select("match_id", "partition", "offset", "side",
                                                              "match_clock")
     return state.live_running_score(_dedupe(g, dedupe)).select(
         "match_id", "partition", "offset", "side", "goals_a", "goals_b", "match_clock", "message")
