@@ -119,7 +119,8 @@ def decode_insights(log: DataFrame, on_error: str = "drop") -> DataFrame:
         .drop("null_event", "reject_reason")
 
 
-def rejected_insights(log: DataFrame) -> DataFrame:
-    """The insight records the decoder rejects: key, partition, offset, reason."""
-    df = with_insight_decoding(log).select("key", "partition", "offset", F.col("reject_reason").alias("reason"))
+def rejected_insights(log: DataFrame, with_value: bool = False) -> DataFrame:
+    """The insight records the decoder rejects: key, partition, offset, reason (and value)."""
+    df = with_insight_decoding(log).select("key", "partition", "offset", F.col("reject_reason").alias("reason"),
+                                           *(["value"] if with_value else []))
     return keep_where(df, F.col("reason").isNotNull())

@@ -18,10 +18,14 @@ def is_null_event() -> Column:
     return F.col("index").isNull() & F.col("type").isNull() & F.col("team").isNull()
 
 
+def event_value() -> Column:
+    """The log value of a decoded event: its JSON text, or null for a null event."""
+    return F.when(~is_null_event(), event_json())
+
+
 def encode_events(events: DataFrame) -> DataFrame:
-    """key, partition, offset and value for decoded events; a null event gives a null value."""
-    return events.select("key", "partition", "offset",
-                         F.when(~is_null_event(), event_json()).alias("value"))
+    """key, partition, offset and value for decoded events."""
+    return events.select("key", "partition", "offset", event_value().alias("value"))
 
 
 def insight_json(match_id: Column, team: Column, insight: Column, match_clock: Column) -> Column:

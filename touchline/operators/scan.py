@@ -7,9 +7,8 @@ consecutive positions, scan each block in its own task, scan the small table
 of block totals, and add the carry back with one join.  The big frame is
 shuffled once, on (key, block); the block table has one row per block.
 
-A block's totals are read off its last row, taken whole.  Both sides of the
-join then need the same columns below the shuffle, so Spark runs the shuffle,
-and the decoding under it, once and reuses it.
+A frame that is costly to compute should be written before it is scanned,
+since its rows and its block totals are read separately.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +23,6 @@ def block_of(position: Column, block_rows: int = BLOCK_ROWS) -> Column:
     return F.floor(position / F.lit(block_rows)).cast("long")
 
 
-def last_row(df: DataFrame, order, where: Column = None) -> Column:
-    """Aggregate: the group's last row in ``order`` (among those that satisfy ``where``), as a struct."""
-    position = F.struct(*order)
-    return F.max_by(F.struct(*df.columns), position if where is None else F.when(where, position))
-
-
 def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add inclusive running sums of ``values`` (name -> integer Column) per ``keys`` in ``order``.
 
@@ -42,9 +35,9 @@ def running_sums(df: DataFrame, keys, order, values: dict, block_rows: int = BLO
     part = keys + ["_blk"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", *[F.sum(f"_x_{n}").over(w).alias(f"_l_{n}") for n in values])
-    totals = local.groupBy(*part).agg(last_row(local, order).alias("_last"))
+    totals = local.groupBy(*part).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in values])
     wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, *[F.coalesce(F.sum(F.col(f"_last._l_{n}")).over(wb), F.lit(0)).alias(f"_c_{n}")
+    carry = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_c_{n}")
                                    for n in values])
     out = local.join(carry, on=part, how="inner")
     kept = [c for c in df.columns if c not in values]
@@ -75,9 +68,9 @@ def team_runs(actions: DataFrame, keys, order, team: str = "team_name", flag: st
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    ends = d.groupBy(*part).agg(last_row(d, order, flagged).alias("_last"),
+    ends = d.groupBy(*part).agg(F.max_by(team, F.when(flagged, F.struct(*order))).alias("_last"),
                                 F.max(F.when(flagged, F.col(now))).alias("_latest"))
-    known = ends.select(*part, F.last("_last", ignorenulls=True).over(earlier_blocks)[team].alias("_known_team"),
+    known = ends.select(*part, F.last("_last", ignorenulls=True).over(earlier_blocks).alias("_known_team"),
                         F.max("_latest").over(earlier_blocks).alias("_known_latest"))
     seen = d.join(known, part).select(
         *d.columns,
@@ -89,8 +82,21 @@ def team_runs(actions: DataFrame, keys, order, team: str = "team_name", flag: st
     counted = seen.select(*d.columns, F.count_if(flagged & begins).over(upto).alias("_runs"),
                           F.count_if(~flagged).over(upto).alias("_breaks"))
 
-    totals = counted.groupBy(*part).agg(last_row(counted, order).alias("_last"))
-    carry = totals.select(*part, *[F.coalesce(F.sum(F.col(f"_last.{c}")).over(earlier_blocks), F.lit(0)).alias(f"{c}_before")
+    totals = counted.groupBy(*part).agg(F.max("_runs").alias("_runs"), F.max("_breaks").alias("_breaks"))
+    carry = totals.select(*part, *[F.coalesce(F.sum(c).over(earlier_blocks), F.lit(0)).alias(f"{c}_before")
                                    for c in ("_runs", "_breaks")])
     return counted.join(carry, part).select(*actions.columns, (F.col("_runs") + F.col("_runs_before")).alias("run"),
                                             (F.col("_breaks") + F.col("_breaks_before")).alias("breaks"))
+
+
+def next_values(df: DataFrame, keys, order, value: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Replace ``value`` by the first one that is not null from this row on, per ``keys`` in ``order``."""
+    keys, order = list(keys), list(order)
+    part = keys + ["_blk"]
+    d = df.withColumn("_blk", block_of(F.col(order[0]), block_rows))
+    firsts = d.groupBy(*part).agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_first"))
+    later_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
+    later = firsts.select(*part, F.first("_first", ignorenulls=True).over(later_blocks).alias("_later"))
+    onward = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = d.withColumn("_here", F.first(value, ignorenulls=True).over(onward)).join(later, part)
+    return found.withColumn(value, F.coalesce("_here", "_later")).select(*df.columns)

@@ -7,7 +7,7 @@ from touchline.functions import messages
 from touchline.functions.rules import DEFAULT
 from touchline.operators import documents, encode, events, pressure, score
 from touchline.plans import raw_log_jobs
-from touchline.sources import tables, workspace
+from touchline.sources import log_writer, tables, workspace
 from touchline.sources.event_tables import DocumentEventsTable
 
 DOC_KEYS = ["file_name", "match_id"]
@@ -44,11 +44,25 @@ def upsert_match_events(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
-def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest delivery of each file as raw-log records: match_id, seq and the strict event JSON."""
+def ingest_match_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the events of each file's latest delivery to a raw event log, keyed by match, in file order.
+
+    ``target`` (a fresh folder if not given) gets the records in ``log`` and the
+    deliveries that cannot be loaded, with the reason, in ``rejected``.  A run into
+    a folder that already has a log adds only deliveries that are not in it.
+    """
+    target = target or workspace.fresh_dir(spark, "match-documents")
     latest = documents.latest_deliveries(_files(spark, folder))
-    ev = documents.normalize_documents(latest)
-    return ev.select("match_id", "seq", encode.event_json().alias("event"))
+    records = documents.normalize_documents(latest).select(
+        F.col("match_id").alias("key"), encode.event_json().alias("value"), F.col("modified_at").alias("timestamp"),
+        "seq", "file_name", "modified_at")
+    log_writer.append_records(spark, records, f"{target}/log", source=("seq", "file_name", "modified_at"))
+    rejected = documents.rejected_documents(latest)
+    listed = tables.read_if_present(lambda: spark.read.parquet(f"{target}/rejected"))
+    if listed is not None:
+        rejected = rejected.join(listed, documents.DELIVERY, "left_anti")
+    rejected.write.mode("append").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/log").select(F.col("key").alias("match_id"), "seq", F.col("value").alias("event"))
 
 
 def _current(spark, folder):

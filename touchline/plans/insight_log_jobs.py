@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import decode, encode, feeds, readers
+from touchline.plans import raw_log_jobs
 from touchline.sources import tables
 
 
@@ -35,6 +36,22 @@ def insight_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.max("timestamp").alias("last_at"))
 
 
+def insight_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Pressure insights that the raw log calls for beside those that the insight log holds.
+
+    status is 'missing' where fewer arrived than expected, 'surplus' where more did, else 'complete'.
+    """
+    insight = ["match_id", "team", "insight", "match_clock"]
+    expected = raw_log_jobs.pressure_alerts_ingest_clock(spark, folder).select(
+        *insight, F.lit(1).alias("expected"), F.lit(0).alias("delivered"))
+    delivered = decode_insights(spark, folder).select(*insight, F.lit(0).alias("expected"), F.lit(1).alias("delivered"))
+    counts = expected.unionByName(delivered).groupBy(*insight).agg(
+        F.sum("expected").alias("expected"), F.sum("delivered").alias("delivered"))
+    status = F.when(F.col("delivered") < F.col("expected"), "missing") \
+        .when(F.col("delivered") > F.col("expected"), "surplus").otherwise("complete")
+    return counts.withColumn("status", status)
+
+
 def _logs(spark, folder):
     return {"events-raw": tables.raw_log(spark, folder), "insights": tables.insight_log(spark, folder)}
 

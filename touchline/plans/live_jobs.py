@@ -1,15 +1,18 @@
 """The live readers run over a tables folder's logs read as streams.
 
 Each function starts its query (or queries) with an ``availableNow``
-trigger, so it processes everything the source holds and stops, keeping a
-checkpoint under a fresh folder of the session's checkpoint folder; it
-returns what the sink holds.  Run again with the same checkpoint, a query
-resumes where it stopped.
+trigger, so it processes everything the source holds and stops; it returns
+what the sink holds.  Checkpoints, rows and text lines lie in the folder
+``work``.  Called again with the same folder, a job resumes where it stopped;
+without one it starts from the beginning in a fresh folder.  The feeds write
+records that they cannot read to ``quarantine`` in that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from touchline.functions.schema import LOG
 from touchline.functions.sizing import broadcast_if_small
 from touchline.operators import readers
 from touchline.sources import tables, workspace
@@ -23,103 +26,121 @@ def _raw_stream(spark, folder):
     return log_stream(spark, tables.table_path(folder, "raw_log"))
 
 
-def _run(spark, name, df, mode="append", text_column=None, keep_epoch=False):
-    work = workspace.fresh_dir(spark, name)
-    sink = EpochSink(f"{work}/sink", text_column)
+def _insight_stream(spark, folder):
+    return log_stream(spark, tables.table_path(folder, "insight_log"))
+
+
+def _run(spark, name, df, work=None, mode="append", text_column=None, keep_epoch=False, outputs=None, rejected=None):
+    work = work or workspace.fresh_dir(spark, name)
+    sink = EpochSink(f"{work}/sink", text_column, outputs)
     run_available(df, f"{work}/checkpoint", sink=sink, mode=mode)
+    if rejected is not None:
+        run_available(rejected, f"{work}/checkpoint-quarantine", sink=EpochSink(f"{work}/quarantine"))
     rows = sink.read(spark)
-    return (rows if keep_epoch else rows.drop("epoch")), work
+    return rows if keep_epoch else rows.drop("epoch")
 
 
-def _run_files(spark, name, df, text_column="message"):
+def _run_files(spark, name, df, work=None, text_column="message"):
     """Append-only file sinks: the rows as Parquet and, when given, the text lines."""
-    work = workspace.fresh_dir(spark, name)
+    work = work or workspace.fresh_dir(spark, name)
     if text_column:
         run_available(df.select(text_column), f"{work}/checkpoint-lines", path=f"{work}/lines", fmt="text")
     run_available(df, f"{work}/checkpoint", path=f"{work}/rows")
     return spark.read.parquet(f"{work}/rows")
 
 
-def shot_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+def shot_alert_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Shot alert lines from the raw log read as a stream (text lines written beside the rows)."""
-    return _run(spark, "shot-alerts", jobs.shot_feed(_raw_stream(spark, folder)), text_column="message")[0]
+    return _run(spark, "shot-alerts", jobs.shot_feed(_raw_stream(spark, folder)), work, text_column="message",
+                rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
-def card_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+def card_alert_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Card warning lines from the raw log read as a stream."""
-    return _run(spark, "card-alerts", jobs.card_feed(_raw_stream(spark, folder)), text_column="message")[0]
+    return _run(spark, "card-alerts", jobs.card_feed(_raw_stream(spark, folder)), work, text_column="message",
+                rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
-def stream_pass_commentary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pass_commentary(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live pass commentary lines."""
-    return _run(spark, "pass-commentary", jobs.pass_feed(_raw_stream(spark, folder)), text_column="message")[0]
+    return _run(spark, "pass-commentary", jobs.pass_feed(_raw_stream(spark, folder)), work, text_column="message",
+                rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
-def stream_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rejected_records(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Quarantine of undecodable raw records, written as the log streams in."""
-    return _run(spark, "quarantine", jobs.quarantine(_raw_stream(spark, folder)))[0]
+    return _run(spark, "quarantine", jobs.quarantine(_raw_stream(spark, folder)), work)
 
 
-def score_job(spark: SparkSession, folder: str) -> DataFrame:
+def score_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Score after each goal with per-match state kept across batches."""
-    return _run(spark, "score", jobs.score_feed(_raw_stream(spark, folder)), text_column="message")[0]
+    return _run(spark, "score", jobs.score_feed(_raw_stream(spark, folder)), work, text_column="message",
+                rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
-def stream_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scoreboard(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live board in update mode; the last update of each match is its current score."""
-    rows, _ = _run(spark, "scoreboard", jobs.score_board(_raw_stream(spark, folder)), mode="update",
-                   keep_epoch=True)
+    rows = _run(spark, "scoreboard", jobs.score_board(_raw_stream(spark, folder)), work, mode="update", keep_epoch=True)
     last = F.struct("epoch")
     return rows.groupBy("match_id").agg(*[F.max_by(c, last).alias(c) for c in
                                           ("team_a", "goals_a", "goals_b", "team_b")])
 
 
-def pressure_detection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Live pressure detector; each alert is published as an insight record."""
+def pressure_detection_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Live pressure detector; each alert is published as an insight record.
+
+    The records also stand in ``sink/insight-log``, in the shape of an insight log.
+    """
     found = jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder)))
-    return _run(spark, "pressure-detector", found)[0]
+    return _run(spark, "pressure-detector", found, work, outputs={"insight-log": jobs.insight_log_rows},
+                rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
-def stream_pressure_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Live pressure alerts with per-match state carried across batches."""
-    return _run(spark, "pressure-alerts", jobs.pressure_feed(_raw_stream(spark, folder)))[0]
+def stream_pressure_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Live pressure alerts with per-match state carried across batches, also written as an insight log."""
+    return _run(spark, "pressure-alerts", jobs.pressure_feed(_raw_stream(spark, folder)), work,
+                outputs={"insight-log": lambda alerts: jobs.insight_log_rows(jobs.insight_records(alerts))})
 
 
-def pressure_alerts_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
+def pressure_alerts_wall_clock(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Pressure alerts timed on the reader's own clock as each record is applied."""
-    return _run(spark, "pressure-wall", jobs.pressure_feed(_raw_stream(spark, folder), wall_clock=True))[0]
+    return _run(spark, "pressure-wall", jobs.pressure_feed(_raw_stream(spark, folder), wall_clock=True), work)
 
 
-def insight_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+def insight_feed_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Insight lines from the insight log read as a stream."""
-    stream = log_stream(spark, tables.table_path(folder, "insight_log"))
-    return _run(spark, "insight-feed", jobs.insight_feed(stream), text_column="message")[0]
+    stream = _insight_stream(spark, folder)
+    return _run(spark, "insight-feed", jobs.insight_feed(stream), work, text_column="message",
+                rejected=jobs.insight_quarantine(stream))
+
+
+def stream_rejected_insights(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Quarantine of undecodable insight records, written as the insight log streams in."""
+    return _run(spark, "insight-quarantine", jobs.insight_quarantine(_insight_stream(spark, folder)), work)
 
 
-def stream_shot_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_shot_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Shot alerts to append-only file sinks (rows and text lines)."""
-    return _run_files(spark, "stream-shots", jobs.shot_feed(_raw_stream(spark, folder)))
+    return _run_files(spark, "stream-shots", jobs.shot_feed(_raw_stream(spark, folder)), work)
 
 
-def stream_card_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_card_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Card warnings to append-only file sinks (rows and text lines)."""
-    return _run_files(spark, "stream-cards", jobs.card_feed(_raw_stream(spark, folder)))
+    return _run_files(spark, "stream-cards", jobs.card_feed(_raw_stream(spark, folder)), work)
 
 
-def stream_running_score(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_score(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Goal feed with per-match score state to an append-only file sink."""
-    return _run_files(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)))
+    return _run_files(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)), work)
 
 
-def stream_insight_feed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_insight_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Insight lines from the insight log to append-only file sinks."""
-    stream = log_stream(spark, tables.table_path(folder, "insight_log"))
-    return _run_files(spark, "stream-insights", jobs.insight_feed(stream))
+    stream = _insight_stream(spark, folder)
+    return _run_files(spark, "stream-insights", jobs.insight_feed(stream), work)
 
 
 def _insight_log_schema():
-    from pyspark.sql import types as T
-    from touchline.functions.schema import LOG
     return T.StructType(LOG.fields + [T.StructField("source_partition", T.IntegerType()),
                                       T.StructField("source_offset", T.LongType())])
 
@@ -134,27 +155,29 @@ def _detector_then_reader(spark, folder, work):
     return sink.read(spark).drop("epoch")
 
 
-def stream_detector_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_detector_to_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live detector writing an insight log, chained to a live reader printing its lines."""
-    work = workspace.fresh_dir(spark, "detector-feed")
+    work = work or workspace.fresh_dir(spark, "detector-feed")
     lines = _detector_then_reader(spark, folder, work)
     return lines.select("match_id", F.col("source_partition").alias("partition"),
                         F.col("source_offset").alias("offset"), "team", "match_clock", "message")
 
 
-def monitoring_system(spark: SparkSession, folder: str) -> DataFrame:
+def monitoring_system(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The whole system: shot, card, score and pressure readers plus the insight reader.
 
     Five queries, each with its own checkpoint; the insight reader reads the
-    insight log the detector writes.  Returns every line, tagged by sink.
+    insight log the detector writes, and a sixth query keeps the unreadable
+    records.  Returns every line, tagged by sink.
     """
-    work = workspace.fresh_dir(spark, "system")
+    work = work or workspace.fresh_dir(spark, "system")
     raw = _raw_stream(spark, folder)
     out = []
     for name, df in (("shot", jobs.shot_feed(raw)), ("card", jobs.card_feed(raw)), ("score", jobs.score_feed(raw))):
         sink = EpochSink(f"{work}/{name}", "message")
         run_available(df, f"{work}/checkpoint-{name}", sink=sink)
         out.append(sink.read(spark).select(F.lit(name).alias("sink"), "match_id", "partition", "offset", "message"))
+    run_available(jobs.quarantine(raw), f"{work}/checkpoint-quarantine", sink=EpochSink(f"{work}/quarantine"))
     lines = _detector_then_reader(spark, folder, work)
     out.append(lines.select(F.lit("insight").alias("sink"), "match_id", F.col("source_partition").alias("partition"),
                             F.col("source_offset").alias("offset"), "message"))
@@ -190,10 +213,10 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("position").isNull() | (F.col("offset") >= F.col("position"))).alias("resumed"))
 
 
-def stream_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_documents(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Publish the delivered match documents as a stream and return the published events."""
     from touchline.streaming.documents import DocumentIngest, delivery_stream
-    work = workspace.fresh_dir(spark, "document-ingest")
+    work = work or workspace.fresh_dir(spark, "document-ingest")
     sink = DocumentIngest(f"{work}/out")
     run_available(delivery_stream(spark, tables.table_path(folder, "match_files")), f"{work}/checkpoint", sink=sink)
     return sink.events(spark)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import clock, rules
 from touchline.functions.rules import DEFAULT
-from touchline.operators import decode, encode, events, feeds, logframes, pressure, score
-from touchline.sources import tables
+from touchline.operators import decode, encode, events, feeds, logframes, pressure, repair, scan, score
+from touchline.sources import log_writer, tables, workspace
 
 KEY = logframes.KEY
 ORDER = events.LOG_ORDER
@@ -85,7 +85,7 @@ def scoreboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_score(spark: SparkSession, folder: str) -> DataFrame:
     """One row per goal with the match score right after it."""
-    g = goals(spark, folder)
+    g = workspace.written(goals(spark, folder), "goals")
     out = score.running_score(g)
     return out.select("match_id", "partition", "offset", "side", "goals_a", "goals_b", "match_clock", "message")
 
@@ -118,8 +118,8 @@ def pressure_clock(spark: SparkSession, folder: str) -> DataFrame:
 def _folded(log, source="ingest", expire=True):
     # Copies are dropped inside the fold's first shuffle (replay positions
     # need distinct records before their join).
-    acts = logframes.clocked_actions(log, source, distinct=False).select(
-        "match_id", "partition", "offset", "team_name", "in_zone", "now", "match_clock")
+    acts = workspace.written(logframes.clocked_actions(log, source, distinct=False).select(
+        "match_id", "partition", "offset", "team_name", "in_zone", "now", "match_clock"), "actions")
     if expire:
         return pressure.fold_pressure(acts, distinct_on=KEY)
     return pressure.fold_pressure_no_expiry(acts, distinct_on=KEY)
@@ -168,19 +168,18 @@ def pressure_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 def team_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per match and team: events, passes, shots, goals, cards, on-ball, in-zone and alerts.
 
-    The counts and the pressure fold read one deduplicated frame; both
-    branches share its exchange, so the log is decoded once.
+    The log is decoded once, into a table that the counts and the pressure fold read.
     """
     ev = logframes.enriched_events(_log(spark, folder))
     tname = F.col("type.name")
     ball = F.coalesce(events.is_ball_action(), F.lit(False))
     zone = ball & events.in_attack_zone(F.col("team_name"), F.col("period"), F.col("start.x"))
-    narrow = ev.select("match_id", "team_name", "partition", "offset", "match_clock",
+    narrow = workspace.written(ev.select("match_id", "team_name", "partition", "offset", "match_clock",
                        clock.ingest_ms(F.col("timestamp")).alias("now"),
                        (tname == "PASS").alias("is_pass"), (tname == "SHOT").alias("is_shot"),
                        F.coalesce(score.is_goal(), F.lit(False)).alias("is_goal"),
                        (tname == "CARD").alias("is_card"), ball.alias("is_ball"),
-                       zone.alias("in_zone")).dropDuplicates(KEY)
+                       zone.alias("in_zone")).dropDuplicates(KEY), "match-events")
     counts = narrow.groupBy("match_id", "team_name").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("is_pass").alias("passes"),
         F.count_if("is_shot").alias("shots"), F.count_if("is_goal").alias("goals"),
@@ -225,14 +224,52 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                     "null_keys", "null_events", "malformed", "invalid", F.col("retried").cast("long")))
 
 
-
 def write_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the distinct captured records as a clean keyed log and read it back.
 
     The log is written under a fresh folder of the checkpoint folder; a
     second append of the same records adds nothing.
     """
-    from touchline.sources import log_writer, workspace
     target = f"{workspace.fresh_dir(spark, 'raw-log')}/log"
     log_writer.append_records(spark, log_writer.raw_records(_log(spark, folder)), target)
     return log_writer.read_log(spark, target)
+
+
+def pressure_hot_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Pressure alerts, on the record clock, over a log that one match fills for the most part.
+
+    Such a match is scanned in blocks and folded in runs, so it is spread over many tasks.
+    """
+    return pressure.alerts(_folded(tables.read_table(spark, folder, "long_match_log")))
+
+
+def pressure_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pressure alert led to: the next shot of the match, who took it and whether it was a goal."""
+    shots = logframes.enriched_events(_log(spark, folder), types=[rules.SHOT]).filter(F.col("type.name") == rules.SHOT)
+    shot = F.struct(F.col("partition").alias("shot_partition"), F.col("offset").alias("shot_offset"),
+                    F.col("team_name").alias("shot_team"), score.is_goal().alias("goal"))
+    alerts = pressure_alerts_ingest_clock(spark, folder).drop("insight").withColumn("after", F.lit(0))
+    # An alerting shot is its own outcome: at one position the alert stands before the shot.
+    moments = alerts.unionByName(shots.select("match_id", "partition", "offset", shot.alias("shot"), F.lit(1).alias("after"))
+                                 .dropDuplicates(KEY), allowMissingColumns=True)
+    led_to = scan.next_values(workspace.written(moments, "alerts-and-shots"), ["match_id"], ORDER + ["after"], "shot")
+    return led_to.where("after = 0").select(
+        "match_id", "partition", "offset", "team", "match_clock", "shot.shot_partition", "shot.shot_offset",
+        "shot.shot_team", (F.col("shot.shot_team") == F.col("team")).alias("by_team"), "shot.goal")
+
+
+def repair_raw_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the log without producer retries and with loosely written events repaired.
+
+    Returns what was done with each record.  ``target`` (a fresh folder if not
+    given) gets ``records``, these rows; ``log``, the rebuilt log in the strict
+    wire shape, in log order; and ``quarantine``, the unreadable values with the reason.
+    """
+    target = target or workspace.fresh_dir(spark, "repaired-log")
+    repair.repair_records(_log(spark, folder)).write.parquet(f"{target}/records")
+    records = spark.read.parquet(f"{target}/records")
+    clean = records.where("action in ('kept', 'repaired')")
+    clean.select("key", encode.event_value().alias("value"), *KEY, "timestamp") \
+        .repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(f"{target}/log")
+    records.where("action = 'quarantined'").select("key", *KEY, "value", "reason").write.parquet(f"{target}/quarantine")
+    return records.drop("timestamp", "value", "reason")

@@ -15,7 +15,8 @@ from touchline.operators import scan
 from touchline.sources.tables import read_if_present
 
 LOG_COLUMNS = ["key", "value", "timestamp", "partition", "offset"]
-SOURCE = ["source_partition", "source_offset"]
+#: Where a record comes from, which also orders the records of one key; the first is a position from 0.
+SOURCE = ("source_offset", "source_partition")
 
 
 def _existing(spark: SparkSession, target: str):
@@ -23,30 +24,30 @@ def _existing(spark: SparkSession, target: str):
 
 
 def append_records(spark: SparkSession, records: DataFrame, target: str, partitions: int = 3,
-                   block_rows: int = scan.BLOCK_ROWS) -> None:
-    """Append distinct ``records`` (key, value, timestamp, source_partition, source_offset) to ``target``.
+                   block_rows: int = scan.BLOCK_ROWS, source=SOURCE) -> None:
+    """Append distinct ``records`` (key, value, timestamp and the ``source`` columns) to ``target``.
 
-    Order within a key follows (source_offset, source_partition).  Offsets
-    are numbered by a blocked scan per target partition, so one very large
-    key does not serialise the numbering.
+    Order within a key follows ``source``.  Offsets are numbered by a
+    blocked scan per target partition, and each partition is written by many tasks,
+    so one very large key serialises neither.
     """
+    source = list(source)
     existing = _existing(spark, target)
-    todo = records.dropDuplicates(SOURCE)
+    todo = records.dropDuplicates(source)
     if existing is not None:
-        todo = todo.join(existing.select(*SOURCE), SOURCE, "left_anti")
-    spread = F.pmod(F.xxhash64(F.col("source_partition"), F.col("source_offset")), F.lit(partitions))
+        todo = todo.join(existing.select(*source), source, "left_anti")
+    spread = F.pmod(F.xxhash64(*source), F.lit(partitions))
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).otherwise(spread)
     todo = todo.withColumn("partition", part.cast("int"))
-    numbered = scan.running_sums(todo, ["partition"], ["source_offset", "source_partition"], {"_n": F.lit(1)},
-                                 block_rows)
+    numbered = scan.running_sums(todo, ["partition"], source, {"_n": F.lit(1)}, block_rows)
     if existing is not None:
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
         numbered = numbered.join(F.broadcast(base), "partition", "left")
     else:
         numbered = numbered.withColumn("_base", F.lit(0).cast("long"))
     out = numbered.select("key", "value", "timestamp", "partition",
-                          (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n") - 1).alias("offset"), *SOURCE)
-    out.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("append").parquet(target)
+                          (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n") - 1).alias("offset"), *source)
+    out.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.mode("append").parquet(target)
 
 
 def read_log(spark: SparkSession, target: str) -> DataFrame:

@@ -10,9 +10,8 @@ Two sources feed the same ingest:
 
 :class:`DocumentIngest` is a foreachBatch sink: every delivery of a batch is
 normalised as a whole; accepted ones append their events (keyed by match, in
-file order) and rejected ones go to a quarantine with the reason.  Each batch
-writes into its own epoch folder with overwrite, so a re-run batch replaces
-its own output.
+file order) and rejected ones go to a quarantine with the reason.  Of a batch
+that had to be re-run, readers take the last attempt.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.schema import MATCH_FILES
 from touchline.operators import documents, encode
-from touchline.streaming.sinks import log_stream
+from touchline.streaming.sinks import log_stream, read_batches, write_batch
 
 
 def delivery_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -45,14 +44,13 @@ class DocumentIngest:
         events = documents.normalize_documents(batch)
         rows = events.select("file_name", "modified_at", "match_id", "seq",
                              F.col("match_id").alias("key"), encode.event_json().alias("event"))
-        rows.repartition("key").sortWithinPartitions("key", "file_name", "modified_at", "seq") \
-            .write.mode("overwrite").parquet(f"{self.path}/events/epoch={epoch_id}")
-        documents.rejected_documents(batch).write.mode("overwrite") \
-            .parquet(f"{self.path}/quarantine/epoch={epoch_id}")
+        in_order = rows.repartition("key").sortWithinPartitions("key", "file_name", "modified_at", "seq")
+        write_batch(in_order, f"{self.path}/events", epoch_id)
+        write_batch(documents.rejected_documents(batch), f"{self.path}/quarantine", epoch_id)
 
     def events(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/events").select(
+        return read_batches(spark, f"{self.path}/events").select(
             "file_name", "modified_at", "match_id", "seq", "event")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/quarantine").drop("epoch")
+        return read_batches(spark, f"{self.path}/quarantine").drop("epoch")

@@ -48,6 +48,11 @@ def quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(decode.rejected_events(log, with_value=True), dedupe)
 
 
+def insight_quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Undecodable insight records with key, partition, offset, reason and the raw value."""
+    return _dedupe(decode.rejected_insights(log, with_value=True), dedupe)
+
+
 def score_feed(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per goal with the match score after it."""
     g = score.goals(logframes.enriched_events(log, types=[rules.SHOT])).select("match_id", "partition", "offset", "side",

@@ -5,13 +5,14 @@ log schema, as a file-backed stand-in for a Kafka topic; the same queries
 run on ``readStream.format("kafka")`` with ``startingOffsets=earliest`` once
 key and value are cast to text.
 
-:class:`EpochSink` writes each micro-batch into its own ``epoch=<id>``
-folder with overwrite, so a batch that is re-run after a failure replaces
-its own output and nothing else: together with the query checkpoint this
-gives every row exactly once.  It can also write the feed's text lines.
+:class:`EpochSink` writes each micro-batch into a folder of its own.  A batch
+that is re-run after a failure writes a new attempt, and readers take the last
+attempt of every batch: together with the query checkpoint this gives every row
+exactly once, and nothing written is ever deleted.
 """
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,26 +44,44 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame
                       "timestamp")
 
 
+def write_batch(batch: DataFrame, path: str, epoch_id: int, fmt: str = "parquet") -> str:
+    """Write one attempt at a micro-batch under ``path``; returns its folder."""
+    target = f"{path}/epoch={epoch_id}/attempt={time.time_ns()}"
+    batch.write.format(fmt).save(target)
+    return target
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every batch's last attempt, with its ``epoch``."""
+    rows = spark.read.parquet(path)
+    last = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
 class EpochSink:
-    """foreachBatch sink writing ``<path>/rows/epoch=<id>`` (and optional text lines)."""
+    """foreachBatch sink writing the rows of each batch under ``<path>/rows``.
+
+    ``text_column`` is also written as text lines, and ``tables`` names further
+    tables with the function that makes each from a batch's rows.  All are made
+    from the rows as written, so the stream itself runs once for each batch.
+    """
 
-    def __init__(self, path: str, text_column: str = None):
+    def __init__(self, path: str, text_column: str = None, tables: dict = None):
         self.path = path.rstrip("/")
         self.text_column = text_column
+        self.tables = tables or {}
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/rows/epoch={epoch_id}")
+        target = write_batch(batch, f"{self.path}/rows", epoch_id)
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(target)
         if self.text_column:
-            batch.select(self.text_column).write.mode("overwrite").text(f"{self.path}/lines/epoch={epoch_id}")
+            write_batch(rows.select(self.text_column), f"{self.path}/lines", epoch_id, "text")
+        for name, build in self.tables.items():
+            write_batch(build(rows), f"{self.path}/{name}", epoch_id)
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """Every row written so far, with its ``epoch``."""
-        try:
-            return spark.read.parquet(f"{self.path}/rows")
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
+        return read_batches(spark, f"{self.path}/rows")
 
 
 def run_available(df: DataFrame, checkpoint: str, sink=None, path: str = None, mode: str = "append",
