@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import log_frame
-from touchline.operators import repair, scan
+from touchline.operators import decode, repair, scan
 from touchline.plans import document_jobs, insight_log_jobs, live_jobs, raw_log_jobs, reader_jobs
 from touchline.sources import workspace
 
@@ -111,3 +111,12 @@ def test_documents_are_published_once(spark):
         assert sorted((r.match_id, r.seq, json.loads(r.event)["type"]["name"]) for r in rows) == [
             ("M", 0, "PASS"), ("M", 1, "SHOT")]
         assert [r.file_name for r in spark.read.parquet(f"{target}/rejected").collect()] == ["in/N.json"]
+
+
+def test_rebuilt_log_decodes_to_the_same_events(spark, data_dir):
+    target = workspace.fresh_dir(spark, "rebuilt")
+    records = raw_log_jobs.repair_raw_log(spark, f"{data_dir}/sf0.001", target)
+    clean = records.where("action in ('kept', 'repaired')").drop("action")
+    again = decode.decode_events(spark.read.parquet(f"{target}/log")).select(clean.columns)
+    assert again.count() == clean.count() > 0
+    assert clean.exceptAll(again).count() == 0
