@@ -69,3 +69,24 @@ def test_shot_feed_split(spark, delivered):
     folder, log, step, work = delivered
     got, _ = _run_split(spark, log, step, work, "shots", jobs.shot_feed)
     _same(got, raw_log_jobs.shot_alerts(spark, folder))
+
+
+def test_copies_in_later_batches_are_applied_once(spark, tmp_path):
+    """A goal delivered again in a later batch changes neither the running score nor the board."""
+    def record(offset, kind, subtypes="null"):
+        value = f'{{"type":{{"id":1,"name":"{kind}"}},"subtypes":{subtypes},"team":{{"id":"FIFATMA","name":"A"}},"period":1}}'
+        return ("Game_1", value, 0, offset, None)
+    goal = '[{"id":2,"name":"GOAL"}]'
+    schema = "key string, value string, partition int, offset long, timestamp timestamp"
+    source = str(tmp_path / "log")
+    feeds = {"score": (jobs.score_feed, "append"), "board": (jobs.score_board, "update")}
+    sinks = {name: EpochSink(str(tmp_path / name)) for name in feeds}
+    for batch in ([record(0, "PASS"), record(3, "SHOT", goal), record(3, "SHOT", goal)],
+                  [record(3, "SHOT", goal), record(0, "PASS"), record(5, "SHOT", goal)]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        for name, (build, mode) in feeds.items():
+            run_available(build(log_stream(spark, source)), str(tmp_path / f"{name}-checkpoint"), sink=sinks[name], mode=mode)
+    goals = sinks["score"].read(spark).orderBy("offset").collect()
+    assert [(g.offset, g.goals_a + g.goals_b) for g in goals] == [(3, 1), (5, 2)]
+    board = sinks["board"].read(spark).orderBy(F.desc("epoch")).first()
+    assert board.goals_a + board.goals_b == 2

@@ -40,15 +40,6 @@ def _run(spark, name, df, work=None, mode="append", text_column=None, keep_epoch
     return rows if keep_epoch else rows.drop("epoch")
 
 
-def _run_files(spark, name, df, work=None, text_column="message"):
-    """Append-only file sinks: the rows as Parquet and, when given, the text lines."""
-    work = work or workspace.fresh_dir(spark, name)
-    if text_column:
-        run_available(df.select(text_column), f"{work}/checkpoint-lines", path=f"{work}/lines", fmt="text")
-    run_available(df, f"{work}/checkpoint", path=f"{work}/rows")
-    return spark.read.parquet(f"{work}/rows")
-
-
 def shot_alert_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Shot alert lines from the raw log read as a stream (text lines written beside the rows)."""
     return _run(spark, "shot-alerts", jobs.shot_feed(_raw_stream(spark, folder)), work, text_column="message",
@@ -120,24 +111,24 @@ def stream_rejected_insights(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_shot_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Shot alerts to append-only file sinks (rows and text lines)."""
-    return _run_files(spark, "stream-shots", jobs.shot_feed(_raw_stream(spark, folder)), work)
+    """Shot alerts as rows and as text lines, appended once."""
+    return _run(spark, "stream-shots", jobs.shot_feed(_raw_stream(spark, folder)), work, text_column="message")
 
 
 def stream_card_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Card warnings to append-only file sinks (rows and text lines)."""
-    return _run_files(spark, "stream-cards", jobs.card_feed(_raw_stream(spark, folder)), work)
+    """Card warnings as rows and as text lines, appended once."""
+    return _run(spark, "stream-cards", jobs.card_feed(_raw_stream(spark, folder)), work, text_column="message")
 
 
 def stream_running_score(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Goal feed with per-match score state to an append-only file sink."""
-    return _run_files(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)), work)
+    """Goal feed with per-match score state, as rows and as text lines."""
+    return _run(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)), work, text_column="message")
 
 
 def stream_insight_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Insight lines from the insight log to append-only file sinks."""
+    """Insight lines from the insight log, as rows and as text lines."""
     stream = _insight_stream(spark, folder)
-    return _run_files(spark, "stream-insights", jobs.insight_feed(stream), work)
+    return _run(spark, "stream-insights", jobs.insight_feed(stream), work, text_column="message")
 
 
 def _insight_log_schema():

@@ -10,9 +10,11 @@
 
 Every function takes a streaming log frame and returns the streaming result;
 :mod:`touchline.plans.live_jobs` wires them to sources, sinks and
-checkpoints.  Copies of a captured record (same partition and offset) are
-removed with streaming deduplication on that pair unless ``dedupe=False``,
-as for a Kafka source, which never repeats an offset.
+checkpoints.  Copies of a captured record have the same partition and offset.
+The score and pressure readers keep the last offset applied per match and
+partition, which costs no state per record.  The stateless feeds remember the
+records they gave a line for, unless ``dedupe=False``, as for a Kafka source,
+which never repeats an offset.
 """
 
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ from touchline.operators import decode, encode, events, feeds, logframes, score
 from touchline.streaming import state
 
 KEY = ["partition", "offset"]
+# Tasks over which the score board spreads the events of one match that are no goals.
+SLOTS = 64
 
 
 def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
@@ -53,29 +57,34 @@ def insight_quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(decode.rejected_insights(log, with_value=True), dedupe)
 
 
-def score_feed(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def score_feed(log: DataFrame) -> DataFrame:
     """One row per goal with the match score after it."""
     g = score.goals(logframes.enriched_events(log, types=[rules.SHOT])).select("match_id", "partition", "offset", "side",
                                                              "match_clock")
-    return state.live_running_score(_dedupe(g, dedupe)).select(
+    return state.live_running_score(g).select(
         "match_id", "partition", "offset", "side", "goals_a", "goals_b", "match_clock", "message")
 
 
-def score_board(log: DataFrame, dedupe: bool = True, r: Rules = DEFAULT) -> DataFrame:
-    """Current score per match, for update mode: each batch re-emits the matches it touched."""
+def score_board(log: DataFrame, r: Rules = DEFAULT) -> DataFrame:
+    """Current score per match, for update mode: each batch re-emits the matches it touched.
+
+    Copies matter for goals only.  Other events just show that a match exists, so
+    of those one per match and slot is remembered, not every record.
+    """
     ev = events.with_defaults(events.typed_events(decode.decode_events(log)))
-    narrow = _dedupe(ev.select("match_id", "partition", "offset", "type", "subtypes", "team"), dedupe)
-    return score.scoreboard(narrow, r=r)
+    goal = F.coalesce(score.is_goal(), F.lit(False))
+    slot = F.when(goal, F.col("offset")).otherwise(F.pmod("offset", F.lit(SLOTS)))
+    narrow = ev.select("match_id", "partition", goal.alias("goal"), slot.alias("slot"), "type", "subtypes", "team")
+    return score.scoreboard(narrow.dropDuplicates(["match_id", "partition", "goal", "slot"]), r=r)
 
 
-def pressure_actions(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    acts = logframes.actions_undeduplicated(log)
-    return _dedupe(acts, dedupe).withColumn("now", clock.ingest_ms(F.col("timestamp")))
+def pressure_actions(log: DataFrame) -> DataFrame:
+    return logframes.actions_undeduplicated(log).withColumn("now", clock.ingest_ms(F.col("timestamp")))
 
 
-def pressure_feed(log: DataFrame, dedupe: bool = True, wall_clock: bool = False) -> DataFrame:
+def pressure_feed(log: DataFrame, wall_clock: bool = False) -> DataFrame:
     """Pressure alerts: match_id, partition, offset, team, insight, match_clock."""
-    return state.live_pressure_alerts(pressure_actions(log, dedupe), wall_clock=wall_clock)
+    return state.live_pressure_alerts(pressure_actions(log), wall_clock=wall_clock)
 
 
 def insight_records(alerts: DataFrame) -> DataFrame:

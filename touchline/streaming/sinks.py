@@ -20,15 +20,24 @@ from pyspark.sql import functions as F
 from touchline.functions.schema import LOG
 
 
+#: Size of the files that one micro-batch takes up; what is left waits for the next one.
+BATCH_BYTES = 1 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None, schema=LOG) -> DataFrame:
     """A captured log (key, value, partition, offset, timestamp) read as a stream.
 
     ``path`` is a folder of Parquet files, or a single Parquet file, which is
-    then watched through its folder with a file-name filter.
+    then watched through its folder with a file-name filter.  A backlog is read
+    in batches of bounded size, oldest files first.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
         folder, name = os.path.split(local)
@@ -86,7 +95,13 @@ class EpochSink:
 
 def run_available(df: DataFrame, checkpoint: str, sink=None, path: str = None, mode: str = "append",
                   fmt: str = "parquet"):
-    """Process everything available now, then stop; resumes from ``checkpoint`` on the next run."""
+    """Process everything available now, then stop; resumes from ``checkpoint`` on the next run.
+
+    State is kept on disk (RocksDB) unless the session names another store.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(STATE_STORE).endswith(".HDFSBackedStateStoreProvider"):
+        conf.set(STATE_STORE, ROCKSDB)
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     if sink is not None:
         q = w.foreachBatch(sink).start()

@@ -18,42 +18,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORE_OUT = ("match_id string, partition int, offset long, side string, goals_a int, goals_b int, "
              "match_clock string")
-SCORE_STATE = "goals_a int, goals_b int"
+SCORE_STATE = "goals_a int, goals_b int, applied map<int, long>"
 
 PRESSURE_OUT = "match_id string, partition int, offset long, team string, match_clock string"
-PRESSURE_STATE = "streak int, anchor long, team string, opener_partition int, opener_offset long"
+PRESSURE_STATE = "streak int, anchor long, team string, opener_partition int, opener_offset long, applied map<int, long>"
 
 
-def _sorted(pdfs):
+def _new_rows(pdfs, applied):
+    """A match's rows of one batch in log order, without copies of applied records.
+
+    ``applied`` maps each source partition to the last offset applied; it is
+    moved on as the rows are taken.  A match's records arrive in offset order, so
+    whatever is not past that offset is a copy.
+    """
     frames = [p for p in pdfs if len(p)]
     if not frames:
-        return None
-    return pd.concat(frames, ignore_index=True).sort_values(["offset", "partition"], kind="stable")
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(["offset", "partition"], kind="stable")
+    for r in rows.itertuples(index=False):
+        if r.offset > applied.get(r.partition, -1):
+            applied[r.partition] = r.offset
+            yield r
 
 
 def _score_step(key, pdfs, state):
-    a, b = state.get if state.exists else (0, 0)
-    rows = _sorted(pdfs)
-    if rows is None:
-        return
-    out = []
-    for r in rows.itertuples(index=False):
+    a, b, applied = state.get if state.exists else (0, 0, {})
+    applied, out = dict(applied), []
+    for r in _new_rows(pdfs, applied):
         if r.side == "A":
             a += 1
         else:
             b += 1
         out.append((r.match_id, r.partition, r.offset, r.side, a, b, r.match_clock))
-    state.update((a, b))
-    yield pd.DataFrame(out, columns=["match_id", "partition", "offset", "side", "goals_a", "goals_b",
-                                     "match_clock"])
+    if out:
+        state.update((a, b, applied))
+        yield pd.DataFrame(out, columns=["match_id", "partition", "offset", "side", "goals_a", "goals_b",
+                                         "match_clock"])
 
 
 def live_running_score(goal_rows: DataFrame) -> DataFrame:
     """Score after each goal, with the per-match score kept across batches (no expiry).
 
-    ``goal_rows`` are distinct goal events with match_id, partition, offset,
-    side and match_clock; each match's goals must arrive in log order across
-    batches, in any order inside a batch.
+    ``goal_rows`` are goal events with match_id, partition, offset, side and
+    match_clock, copies included; each match's goals must arrive in log order
+    across batches, in any order inside a batch.
     """
     scored = goal_rows.select("match_id", "partition", "offset", "side", "match_clock").groupBy("match_id") \
         .applyInPandasWithState(_score_step, SCORE_OUT, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -63,22 +71,20 @@ def live_running_score(goal_rows: DataFrame) -> DataFrame:
 
 def _pressure_step_factory(window_ms, threshold, wall_clock):
     def step(key, pdfs, state):
+        applied = {}
         if state.exists:
-            streak, anchor, team, opart, ooff = state.get
+            streak, anchor, team, opart, ooff, applied = state.get
             st = PressureState(streak, anchor, team, (opart, ooff) if team is not None else None)
         else:
             st = PressureState()
-        rows = _sorted(pdfs)
-        if rows is None:
-            return
-        out = []
-        for r in rows.itertuples(index=False):
+        applied, out = dict(applied), []
+        for r in _new_rows(pdfs, applied):
             now = int(time.time() * 1000) if wall_clock else int(r.now)
             _, alert = st.step(bool(r.in_zone), r.team_name, now, (r.partition, r.offset), window_ms, threshold)
             if alert:
                 out.append((r.match_id, r.partition, r.offset, r.team_name, r.match_clock))
         opart, ooff = st.opener if st.opener is not None else (None, None)
-        state.update((st.streak, st.anchor, st.team, opart, ooff))
+        state.update((st.streak, st.anchor, st.team, opart, ooff, applied))
         if out:
             yield pd.DataFrame(out, columns=["match_id", "partition", "offset", "team", "match_clock"])
     return step
@@ -87,8 +93,9 @@ def _pressure_step_factory(window_ms, threshold, wall_clock):
 def live_pressure_alerts(actions: DataFrame, r: Rules = DEFAULT, wall_clock: bool = False) -> DataFrame:
     """Pressure alerts with per-match (streak, anchor, team) carried across batches.
 
-    ``actions`` are distinct on-ball actions with match_id, partition,
-    offset, team_name, in_zone, now and match_clock.  With ``wall_clock`` the
+    ``actions`` are on-ball actions with match_id, partition, offset,
+    team_name, in_zone, now and match_clock, copies included; each match's must
+    arrive in log order across batches.  With ``wall_clock`` the
     window runs on the reader's own clock at the moment each record is
     applied, as a detector without a clock column must; its output then depends on
     reading speed.
