@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from touchline.llm.batches import parts
+from touchline.llm.batches import parts, stored
 
 #: A unit ends with its line or, within a line, with a sentence.
 UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
@@ -54,9 +54,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     units, and a null id ranks first.  Rows that repeat an id and a text stand
     for the same occurrence and do not repeat each other.
     """
-    units = text_units(docs, id_column, text_column, min_words)
+    units = stored(text_units(docs, id_column, text_column, min_words))
     first = units.groupBy("high", "low").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    return (units.join(first.where("n > 1").drop("n"), ["high", "low"])
+    # Stored, the first places join as a table of their own, so that Spark can split the rows of a very common unit.
+    return (units.join(stored(first.where("n > 1").drop("n")), ["high", "low"])
             .where(~F.struct("id", "start").eqNullSafe(F.col("first")))
             .select(F.col("id").alias(id_column), "start", "end", F.col("first.id").alias(f"kept_{id_column}"),
                     F.col("first.start").alias("kept_start")))
