@@ -18,8 +18,8 @@ from touchline.llm.batches import stored
 def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     """Suffixes that share ``keys`` with another, ranked by the first occurrence of those keys."""
     first = suffixes.groupBy(*keys).agg(F.min(F.struct("id", "line")).alias("rank"), F.count("*").alias("n"))
-    kept = [c for c in ("id", "line") if c in suffixes.columns]
-    return suffixes.join(first.where("n > 1").drop("n"), list(keys)).select(*kept, "rank")
+    # Stored, the ranks join as a table of their own, so that Spark can split the rows of a very common line.
+    return suffixes.join(stored(first.where("n > 1").drop("n")), list(keys)).select("id", "line", "rank")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
