@@ -13,6 +13,7 @@ import json
 import re
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -189,7 +190,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_column: str = "t
             rows = []
             for ids, decoded, n in map(encoder.encode_text, texts):
                 digests = [hashlib.sha256(x.encode("utf-8")).hexdigest() for x in (ids, decoded)]
-                rows.append((n, *digests, list(map(int, ids.split()))) if with_ids else (n, *digests))
+                rows.append((n, *digests, np.fromstring(ids, np.int32, sep=" ")) if with_ids else (n, *digests))
             return list(zip(*rows)) or [[] for _ in range(3 + with_ids)]
         return compute
     return add_columns(docs, text_column, schema, start, keep=keep)
