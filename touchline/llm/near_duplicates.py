@@ -140,7 +140,7 @@ def part_keys(fps: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
 
 def forest(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links within ``radius`` that connect what is connected among ``fps``, fewer than there are fingerprints."""
-    links, left = [], np.unique(fps)
+    links, left = [], np.unique(fps).view(np.uint64)  # of a signed number, only the bits of its absolute value are counted
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -148,7 +148,7 @@ def forest(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(left ^ at) <= radius
             if near.any():
                 found, left = left[near], left[~near]
-                links += [(int(at), int(x)) for x in found]
+                links += [(int(at.view(np.int64)), int(x)) for x in found.view(np.int64)]
                 reached += list(found)
     return links
 
