@@ -20,21 +20,23 @@ TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
           "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]}
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{6,}|(?<=token = \")[0-9A-Za-z_-]{16,}(?=\")",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?i:password)=)[^\s\"']{6,}|(?<=(?i:token) = \")[0-9A-Za-z_-]{16,}(?=\")",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "phone": r"(?<![\w.])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])",
 }
 NAME = re.compile(r"\b(?:(?P<f>" + "|".join(TITLES["f"]) + r")|(?P<m>" + "|".join(TITLES["m"]) + r"))\.? (?P<name>[^\W\d_a-zß-ÿа-я]\w+(?: [^\W\d_a-zß-ÿа-я]\w+)?)")
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-HINT = re.compile(r"[@\d]|password=|" + "|".join(t for titles in TITLES.values() for t in titles))
+HINT = re.compile(r"[@\d]|AKIA|(?i:password)=|(?i:token) = \"|" + "|".join(t for titles in TITLES.values() for t in titles))
+HEX = re.compile(r"[\da-f]+|[\dA-F]+")
 ALPHABETS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, identity) of the personal data in a text, without overlaps.
 
-    Spellings of one entity share an identity: letter case does not matter, nor do the separators of numbers.
+    Spellings of one entity share an identity: letter case does not matter, except in a secret that is no
+    hexadecimal number, nor do the separators of numbers.
     """
     if not text or not HINT.search(text):
         return []
@@ -43,7 +45,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         value, kind = match[0], match.lastgroup
         if kind == "ip" and any(int(x) > 255 for x in value.split(".")):
             continue
-        identity = re.sub(r"\D", "", value) if kind in ("card", "phone") else value if kind == "secret" else value.lower()
+        identity = re.sub(r"\D", "", value) if kind in ("card", "phone") else value if kind == "secret" and not HEX.fullmatch(value) else value.lower()
         found.append((match.start(), match.end(), kind, identity))
     for match in NAME.finditer(text):
         if not any(s < match.end("name") and match.start("name") < e for s, e, *_ in found):
@@ -89,6 +91,8 @@ def shaped(surrogate: str, original: str, kind: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), original)
     if kind.startswith("name"):
         return surrogate.upper() if original.isupper() else surrogate.title()
+    if kind == "secret":
+        return surrogate.upper() if original.isupper() else surrogate
     local, at, domain = surrogate.partition("@")
     return local.upper() + at + domain if at and original.partition("@")[0].isupper() else surrogate
 
