@@ -1,22 +1,48 @@
 """Repeated passages by hashing the lines and sentences of documents."""
 
+import itertools
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from touchline.llm.batches import parts, stored
 
-#: A unit ends with its line or, within a line, with a sentence.
-UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
+LINE = re.compile(r"[^\n]+")
+SENTENCE = re.compile(r".+?(?:[.!?]+(?=\s)|\Z)")
 WORD = re.compile(r"\w+")
 
 
+def units_of(text: str | None, min_words: int) -> Iterator[tuple[int, int, list[str]]]:
+    """(start, end, words) of every line and sentence of at least ``min_words`` words.
+
+    A shorter sentence is joined to as many of those after it in its line as it
+    takes to have enough words, and likewise to those before it.  So whatever
+    sentences a repeated part of a line has, some units cover it and nothing else.
+    """
+    for line in LINE.finditer(text or ""):
+        sentences = [(m, words) for m in SENTENCE.finditer(text, *line.span()) if (words := WORD.findall(m[0].lower()))]
+        before = [0, *itertools.accumulate(len(words) for _, words in sentences)]
+        if before[-1] < min_words or not sentences:
+            continue
+        runs = {(0, len(sentences))}
+        for i in range(len(sentences)):
+            runs.add((i, max(i + 1, bisect_left(before, before[i] + min_words))))
+            runs.add((min(i, bisect_right(before, before[i + 1] - min_words) - 1), i + 1))
+        words = [word for _, words in sentences for word in words]
+        for first, last in sorted(runs):
+            if first >= 0 and last <= len(sentences):
+                head = sentences[first][0]
+                yield head.end() - len(head[0].lstrip()), sentences[last - 1][0].end(), words[before[first]:before[last]]
+
+
 def text_units(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
-    """(id, start, end, high, low) per unit of at least ``min_words`` words.
+    """(id, start, end, high, low) per unit of at least ``min_words`` words; units may overlap.
 
     start and end are character offsets in the original text.  high and low are
     a 128-bit digest of the unit's lower-cased words, so that case, spacing and
@@ -29,15 +55,13 @@ def text_units(docs: DataFrame, id_column: str, text_column: str, min_words: int
             for part in parts(batch, text_column):
                 rows, starts, ends, high, low = [], [], [], [], []
                 for i, text in enumerate(part[text_column].to_pylist()):
-                    for unit in UNIT.finditer(text or ""):
-                        words = WORD.findall(unit[0].lower())
-                        if len(words) >= min_words:
-                            digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-                            rows.append(i)
-                            starts.append(unit.start() + len(unit[0]) - len(unit[0].lstrip()))
-                            ends.append(unit.end())
-                            high.append(int.from_bytes(digest[:8], "big", signed=True))
-                            low.append(int.from_bytes(digest[8:], "big", signed=True))
+                    for start, end, words in units_of(text, min_words):
+                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
+                        rows.append(i)
+                        starts.append(start)
+                        ends.append(end)
+                        high.append(int.from_bytes(digest[:8], "big", signed=True))
+                        low.append(int.from_bytes(digest[8:], "big", signed=True))
                 yield pa.RecordBatch.from_arrays(
                     [part[id_column].take(pa.array(rows, pa.int64())).cast(to_arrow_type(id_field.dataType)), pa.array(starts, pa.int32()),
                      pa.array(ends, pa.int32()), pa.array(high, pa.int64()), pa.array(low, pa.int64())],
@@ -50,26 +74,31 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """(id, start, end, kept_id, kept_start): every unit that repeats an earlier one.
 
     Of all equal units the one with the least (id, start) stays; the others are
-    to be removed from ``start`` to ``end``.  Null and empty texts have no
-    units, and a null id ranks first.  Rows that repeat an id and a text stand
+    to be removed from ``start`` to ``end``, which leaves out what belongs to the
+    one that stays if both overlap.  Passages may overlap too, as a line and its
+    sentences do.  Null and empty texts have no units, and a null id ranks first.  Rows that repeat an id and a text stand
     for the same occurrence and do not repeat each other.
     """
     units = stored(text_units(docs, id_column, text_column, min_words))
-    first = units.groupBy("high", "low").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    first = units.groupBy("high", "low").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
     # Stored, the first places join as a table of their own, so that Spark can split the rows of a very common unit.
+    same = F.col("id").eqNullSafe(F.col("first.id"))
     return (units.join(stored(first.where("n > 1").drop("n")), ["high", "low"])
-            .where(~F.struct("id", "start").eqNullSafe(F.col("first")))
+            .where(~(same & (F.col("start") == F.col("first.start"))))
+            .withColumn("start", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))).where("start < end")
             .select(F.col("id").alias(id_column), "start", "end", F.col("first.id").alias(f"kept_{id_column}"),
                     F.col("first.start").alias("kept_start")))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the passages cut out, and ``kept_spans`` telling where each remaining piece stood."""
-    spans = passages.groupBy(F.col(id_column).alias("cut_id")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cut"))
-    length, cut = F.length(text_column), F.coalesce("cut", F.array().cast("array<struct<start:int,end:int>>"))
-    starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda s: s["end"]))
-    ends = F.concat(F.transform(cut, lambda s: s["start"]), F.array(length))
-    kept = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: s["start"] < s["end"])
+    earlier = Window.partitionBy("cut_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    between = F.when(F.col("reached") < F.col("start"), F.struct(F.col("reached").alias("start"), F.col("start").alias("end")))
+    spans = (passages.select(F.col(id_column).alias("cut_id"), "start", "end").withColumn("reached", reached)
+             .groupBy("cut_id").agg(F.array_sort(F.collect_list(between)).alias("between"), F.max("end").alias("last")))
+    rest = F.array(F.struct(F.coalesce("last", F.lit(0)).alias("start"), F.length(text_column).alias("end")))
+    kept = F.concat(F.coalesce("between", F.array().cast("array<struct<start:int,end:int>>")), F.filter(rest, lambda s: s["start"] < s["end"]))
     joined = docs.join(spans, F.col(id_column).eqNullSafe(F.col("cut_id")), "left").withColumn("kept_spans", kept)
     text = F.array_join(F.transform("kept_spans", lambda s: F.substring(F.col(text_column), s["start"] + 1, s["end"] - s["start"])), "")
-    return joined.withColumn(text_column, F.when(F.col(text_column).isNotNull(), text)).drop("cut_id", "cut")
+    return joined.withColumn(text_column, F.when(F.col(text_column).isNotNull(), text)).drop("cut_id", "between", "last")
