@@ -46,9 +46,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode_documents(documents(spark, folder), tokenizer_path("word_bpe_49k.json"), keep=["doc_id"])
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line or sentence that repeats an earlier one, with its place and that of the one that stays."""
-    return repeated_units.repeated_passages(documents(spark, folder))
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines and sentences that repeat earlier ones, and where its remaining pieces stood."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return repeated_units.without_passages(docs, repeated_units.repeated_passages(docs))
 
 
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
