@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of line runs; a document that consists of such copies alone goes."""
-    left = line_runs.delete_repeated_runs(docs).where("size(deleted_lines) = 0 or trim(text) != ''")
+    left = line_runs.delete_repeated_runs(docs).where((F.size("deleted_lines") == 0) | F.col("text").rlike(r"\S"))
     changed = F.when(F.size("deleted_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed).select(docs.columns)
 

@@ -4,7 +4,8 @@ Documents are sequences of line ids.  Prefix doubling ranks the suffixes of
 all sequences: two suffixes share a rank at depth d when their first d lines
 are equal, which makes each rank a longest-common-prefix interval of at least
 d lines.  Suffixes whose first lines occur nowhere else drop out at once, so
-later steps touch repeated text only.  A repeated run of more than ``min_lines``
+later steps touch repeated text only.  A single line is a run if it has enough
+words.  A repeated run of more than ``min_lines``
 lines is the union of intervals at that depth, so sorting any deeper would not
 change which lines are deleted.
 """
@@ -15,41 +16,54 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import stored
 
 
+#: White space that a line can begin or end with.
+WHITE = " \t\r\f\v\u00a0\u3000"
+
+
 def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     """Suffixes that share ``keys`` with another, ranked by the first occurrence of those keys."""
-    first = suffixes.groupBy(*keys).agg(F.min(F.struct("id", "line")).alias("rank"), F.count("*").alias("n"))
+    first = suffixes.groupBy(*keys).agg(F.min(F.struct("id", "place")).alias("rank"), F.count("*").alias("n"))
     # Stored, the ranks join as a table of their own, so that Spark can split the rows of a very common line.
-    return suffixes.join(stored(first.where("n > 1").drop("n")), list(keys)).select("id", "line", "rank")
+    return suffixes.join(stored(first.where("n > 1").drop("n")), list(keys)).drop(*keys)
+
+
+def _later_copies(ranks: DataFrame, depth: int) -> DataFrame:
+    """(id, line) of the lines of ranked runs, without the first copy of each run."""
+    same = F.col("id").eqNullSafe(F.col("rank.id"))
+    skipped = F.when(same, F.greatest(F.lit(0), F.col("rank.place") + depth - F.col("place"))).otherwise(0)
+    return (ranks.where(~(same & (F.col("place") == F.col("rank.place")))).withColumn("skipped", skipped).where(F.col("skipped") < depth)
+            .select("id", F.explode(F.slice("run", F.col("skipped") + 1, F.lit(depth))).alias("line")))
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2, min_words: int = 8) -> DataFrame:
     """(id, lines): per document the numbers of the lines that belong to later copies of a run."""
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("line", "content")).where(
-        "trim(content) != ''").select("id", "line", F.unhex(F.md5(F.trim("content"))).alias("digest")).distinct()
-    ranks, depth = _ranked(lines, "digest"), 1
+    numbered = F.transform(F.split(text_column, "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x, F.lit(WHITE)).alias("content")))
+    # A line's place counts the lines before it that are not blank, so runs go on over blank lines.
+    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.filter(numbered, lambda x: x["content"] != "")).alias("place", "x")).select(
+        "id", "place", F.array("x.line").alias("run"), (F.size(F.split("x.content", r"\s+")) >= min_words).alias("long"),
+        F.unhex(F.md5("x.content")).alias("digest")).distinct()
+    ranks, depth = stored(_ranked(lines, "digest")), 1
+    copies = _later_copies(ranks.where("long"), 1)
     while depth < min_lines:
         step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy("id").orderBy("line").rangeBetween(step, step)
-        pairs = stored(ranks).withColumn("next", F.first("rank").over(ahead)).where("next is not null")
-        ranks, depth = _ranked(pairs.withColumnRenamed("rank", "head"), "head", "next"), depth + step
-    same = F.col("id").eqNullSafe(F.col("rank.id"))
-    start = F.when(same, F.greatest("line", F.col("rank.line") + min_lines)).otherwise(F.col("line"))
-    end = F.col("line") + (min_lines - 1)
-    return (ranks.where(~(same & (F.col("line") == F.col("rank.line")))).withColumn("start", start).where(F.col("start") <= end)
-            .select("id", F.explode(F.sequence("start", end)).alias("line"))
-            .groupBy("id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+        ahead = Window.partitionBy("id").orderBy("place").rangeBetween(step, step)
+        pairs = ranks.withColumn("then", F.first(F.struct("rank", "run")).over(ahead)).where("then is not null").select(
+            "id", "place", F.concat("run", F.slice("then.run", -step, step)).alias("run"), F.col("rank").alias("head"), F.col("then.rank").alias("next"))
+        ranks, depth = stored(_ranked(pairs, "head", "next")), depth + step
+    return copies.union(_later_copies(ranks, min_lines)).groupBy("id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def delete_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
-    """``docs`` without later copies of runs of ``min_lines`` or more lines, and ``deleted_lines``, their numbers from 0.
+def delete_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2,
+                         min_words: int = 8) -> DataFrame:
+    """``docs`` without later copies of runs of ``min_lines`` or more lines or of a line of ``min_words`` or more words, and ``deleted_lines``, their numbers from 0.
 
     The copy with the least (id, line) stays, and copies that overlap within one
-    document keep the first.  Blank lines belong to no run, and the white space
+    document keep the first.  Blank lines are passed over and stay, and the white space
     around a line is ignored.  Null and empty texts stay as they are.  A null id
     ranks first; rows that repeat an id count as one document and lose the same
     lines.  A column named deleted_lines is replaced.
     """
-    found = repeated_lines(docs, id_column, text_column, min_lines).select(F.col("id").alias("__id"), F.col("lines").alias("__lines"))
+    found = repeated_lines(docs, id_column, text_column, min_lines, min_words).select(F.col("id").alias("__id"), F.col("lines").alias("__lines"))
     joined = docs.drop("deleted_lines").join(found, F.col(id_column).eqNullSafe(F.col("__id")), "left")
     left = F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("__lines", i))
     return joined.withColumn(text_column, F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
