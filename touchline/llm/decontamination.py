@@ -107,19 +107,18 @@ class ItemIndex:
             low, high = max(0, int(region[0]) - longest), min(len(hashes), int(region[-1]) + longest + 1)
             for at in range(low, high, 4 * longest):
                 self._search_region(hashes, at, min(high, at + 5 * longest), threshold, found)
-        return [(item, *best) for item, best in found.items()]
+        return [(item, similar, first, length + min(SHINGLE, len(words)) - 1) for item, (similar, first, length) in found.items()]
 
     def _search_region(self, hashes: np.ndarray, low: int, high: int, threshold: float, found: dict) -> None:
         votes = bit_votes(hashes[low:high])
         near_hits = hashes[low:high]
         present = set(near_hits[self.holds(near_hits)].tolist())
         items = {i for h in present for i in self.holders[h]}
-        for length in sorted({int(self.lengths[i]) for i in items}):
-            if length > high - low:
-                continue
+        for item_length in sorted({int(self.lengths[i]) for i in items}):
+            length = min(item_length, high - low)  # a text shorter than the item is one window
             prints = np.packbits(votes[length:] - votes[:-length] > 0, axis=1)
             values = prints.copy().view(np.uint64).ravel()
-            wanted = {i for i in items if self.lengths[i] == length}
+            wanted = {i for i in items if self.lengths[i] == item_length}
             near: dict[int, set[int]] = {}
             for block in range(BLOCKS):
                 for value in np.unique(prints[:, block]):
@@ -134,7 +133,7 @@ class ItemIndex:
                         break
                     similar = self.similarity(item, hashes[low + row:low + row + length])
                     if similar >= threshold and similar > best:
-                        found[item] = (similar, low + row, length + min(SHINGLE, len(hashes)) - 1)
+                        found[item] = (similar, low + row, length)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
