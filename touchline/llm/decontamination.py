@@ -12,11 +12,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from touchline.llm.batches import parts
+from touchline.llm.batches import parts, stored
 
 SHINGLE = 5
 BLOCKS = 8
@@ -48,21 +49,47 @@ def bit_votes(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0)])
 
 
+def with_sharing(items: DataFrame) -> DataFrame:
+    """(key, text, shared): ``items`` with the places of the shingles that other items hold too, and how many items do.
+
+    All items count, but those with the same words only once.
+    """
+    items = stored(items.withColumn("row", F.monotonically_increasing_id()))
+
+    def digest(words: list[bytes]) -> int:
+        return int.from_bytes(xxhash.xxh3_64_digest(b" ".join(words)), "big", signed=True)
+
+    def run(batches):
+        for batch in batches:
+            for part in parts(batch, "text"):
+                rows = []
+                for row, text in zip(part["row"].to_pylist(), part["text"].to_pylist()):
+                    words = words_of(text)
+                    size, item = min(SHINGLE, len(words)), digest(words)
+                    rows += [(row, item, i, digest(words[i:i + size])) for i in range(len(words) - size + 1 if words else 0)]
+                columns = list(zip(*rows)) or [()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
+                                                 names=["row", "item", "place", "shingle"])
+    places = stored(items.select("row", "text").mapInArrow(run, "row long, item long, place int, shingle long"))
+    holders = places.select("item", "shingle").distinct().groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 1")
+    shared = places.join(holders, "shingle").groupBy("row").agg(F.collect_list(F.struct("place", "n")).alias("shared"))
+    return items.join(shared, "row", "left").select("key", "text", "shared")
+
+
 class ItemIndex:
     """Benchmark items with their fingerprints under all near values of each block."""
 
-    def __init__(self, items: list[tuple[object, str]]):
-        kept = [(key, words) for key, text in items if (words := words_of(text))]
-        self.keys = [key for key, _ in kept]
-        self.hashes = [shingle_hashes(words) for _, words in kept]
-        common = Counter(h for hashes in self.hashes for h in set(hashes.tolist()))
-        self.weight = {h: 1 / n for h, n in common.items()}
+    def __init__(self, items: list[tuple[object, str, list[tuple[int, int]] | None]]):
+        kept = [(key, words, shared or []) for key, text, shared in items if (words := words_of(text))]
+        self.keys = [key for key, *_ in kept]
+        self.hashes = [shingle_hashes(words) for _, words, _ in kept]
+        self.weight = {int(hashes[place]): 1 / n for hashes, (*_, shared) in zip(self.hashes, kept) for place, n in shared}
         self.counts = [Counter(h.tolist()) for h in self.hashes]
         self.holders: dict[int, list[int]] = {}
         for item, counts in enumerate(self.counts):
             for h in counts:
                 self.holders.setdefault(h, []).append(item)
-        self.known = np.sort(np.fromiter(common, np.uint64, len(common)))
+        self.known = np.sort(np.fromiter(self.holders, np.uint64, len(self.holders)))
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.known >> np.uint64(42)] = True
         prints = np.array([np.packbits(bit_votes(h)[-1] > 0) for h in self.hashes], np.uint8).reshape(-1, BLOCKS)
@@ -81,13 +108,19 @@ class ItemIndex:
         return self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of shingles; one that several items share counts for less."""
-        own, other = self.counts[item], Counter(window.tolist())
-        least = most = 0.0
-        for h in own.keys() | other.keys():
-            weight, a, b = self.weight.get(h, 1.0), own[h], other[h]
-            least, most = least + weight * min(a, b), most + weight * max(a, b)
-        return least / most
+        """Weighted Jaccard similarity of shingles; one that several items share counts for less.
+
+        A shingle that only the window has weighs as much as those of the item that are missing there do on average.
+        """
+        other = Counter(window.tolist())
+        same = missing = 0.0
+        n_same = n_missing = 0
+        for h, n in self.counts[item].items():
+            weight, both = self.weight.get(h, 1.0), min(n, other[h])
+            same, missing = same + weight * both, missing + weight * (n - both)
+            n_same, n_missing = n_same + both, n_missing + n - both
+        added = missing / n_missing * (len(window) - n_same) if n_missing else 0.0
+        return same / (same + missing + added)
 
     def search(self, text: str | None, threshold: float) -> list[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window of each item found in a text.
@@ -145,7 +178,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     is searched whole.  Null, empty and wordless texts and items match nothing;
     repeated documents or items are reported each for itself.
     """
-    items = benchmark.select(item_column, item_text_column).where(F.col(item_text_column).isNotNull())
+    items = with_sharing(benchmark.select(F.col(item_column).alias("key"), F.col(item_text_column).alias("text")).where("text is not null"))
     id_type, item_type = docs.schema[id_column].dataType, benchmark.schema[item_column].dataType
 
     def one_pass(chosen: list[tuple]) -> DataFrame:
@@ -162,7 +195,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                         names=["id", "item", "similarity", "first_word", "n_words"])
         return docs.select(id_column, text_column).mapInArrow(
             run, f"id {id_type.simpleString()}, item {item_type.simpleString()}, similarity double, first_word int, n_words int")
-    rows, found = map(tuple, items.toLocalIterator()), None
+    rows, found = ((key, text, shared and [tuple(x) for x in shared]) for key, text, shared in items.toLocalIterator()), None
     while chosen := list(itertools.islice(rows, ITEMS_PER_PASS)):
         found = one_pass(chosen) if found is None else found.union(one_pass(chosen))
     return (one_pass([]) if found is None else found).withColumnsRenamed({"id": id_column, "item": item_column})
