@@ -97,14 +97,55 @@ def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> tuple[np.nda
     return centroids.astype(np.float32), vectors @ centroids.T
 
 
+def rejection_level(labels: np.ndarray, known: np.ndarray, strange: np.ndarray) -> float:
+    """The level from 0 to 1 that best parts texts whose language is learned from the same texts when it is left out.
+
+    Both wrongly rejected and wrongly accepted texts count as shares of their language, so all languages count alike.
+    """
+    _, which, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    values, places = np.unique(np.minimum(np.concatenate([known, strange]), 1), return_inverse=True)
+    below = [np.cumsum(np.bincount(p, 1 / sizes[which], len(values))) for p in np.split(places, 2)]
+    wrong = np.concatenate([[0], below[0] - below[1]])[:-1]
+    best = int(wrong.argmin())
+    return float(values[max(best - 1, 0)] + values[best]) / 2
+
+
+def calibrated(model: LanguageModel, held: DataFrame, alone: float) -> LanguageModel:
+    """``model`` with its least similarities scaled by the level at which left-out languages are rejected.
+
+    ``held`` has texts and labels that the centroids were not fitted on.  A
+    language learned ``alone`` has no other to compare with and gets that level.
+    """
+    names, least = np.array(model.languages), np.maximum(model.least, 1e-9)
+
+    def measure(batches):
+        ngrams = Ngrams()
+        for batch in batches:
+            for part in parts(batch, "text"):
+                rows = []
+                for label, counts in zip(part["label"].to_pylist(), map(ngrams.count, part["text"].to_pylist())):
+                    if counts is not None and (others := names != label).any():
+                        similar = weigh(counts, model.idf) @ model.centroids.T
+                        best, other = similar.argmax(), np.where(others, similar, -1).argmax()
+                        rows.append((label, float(similar[best] / least[best]), float(similar[other] / least[other])))
+                columns = list(zip(*rows)) or [()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64()))],
+                                                 names=["label", "known", "strange"])
+    rows = held.select(F.col("label").cast("string").alias("label"), "text").mapInArrow(measure, "label string, known double, strange double").collect()
+    level = rejection_level(*map(np.array, zip(*rows))) if rows else alone
+    return LanguageModel(model.idf, model.centroids, model.languages, model.least * level)
+
+
 def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
                     sample_per_language: int = 1500, slack: float = 0.25) -> LanguageModel:
     """Learns from all rows that have a text and a label.
 
     Document frequencies cover every row.  The clusters of each language are
-    fitted on about ``sample_per_language`` rows, chosen by a hash of the id.  A
-    text is rejected if its similarity is below ``slack`` times the least that a
-    hundredth of its cluster's own sample has.
+    fitted on four fifths of about ``sample_per_language`` rows, chosen by a hash
+    of the id.  A text is rejected if its similarity is below a share of the least
+    that a hundredth of its cluster's own sample has.  The share is chosen on the
+    last fifth, by leaving out one language in turn; it is ``slack`` if only one
+    language is learned.
     """
     labelled = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")
                                ).where("text is not null and label is not null")
@@ -115,23 +156,26 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     if not sizes:
         return empty
     share = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, sample_per_language / n)))
-    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("label")])
+    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("label")]).withColumn(
+        "held", F.pmod(F.xxhash64("id", F.lit("held")), F.lit(5)) == 0)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         ngrams = Ngrams()
+        rows = rows if rows["held"].all() else rows[~rows["held"]]
         counts = [c for c in map(ngrams.count, rows["text"]) if c is not None]
         if not counts:
             return pd.DataFrame({"label": [], "centroid": [], "least": []})
         vectors = np.concatenate([weigh(np.stack(counts[i:i + 256]), idf) for i in range(0, len(counts), 256)])
         centroids, similar = cluster(vectors, CLUSTERS)
         nearest = similar.argmax(1)
-        least = [float(np.quantile(similar[nearest == k, k], 0.01)) * slack if (nearest == k).any() else 0.0 for k in range(len(centroids))]
+        least = [float(np.quantile(similar[nearest == k, k], 0.01)) if (nearest == k).any() else 0.0 for k in range(len(centroids))]
         return pd.DataFrame({"label": key[0], "centroid": [c.tobytes() for c in centroids], "least": least})
     fitted = chosen.groupBy("label").applyInPandas(fit, "label string, centroid binary, least double").orderBy("label", "centroid").collect()
     if not fitted:
         return empty
-    return LanguageModel(idf, np.stack([np.frombuffer(r.centroid, np.float32) for r in fitted]),
-                         [r.label for r in fitted], np.array([r.least for r in fitted]))
+    model = LanguageModel(idf, np.stack([np.frombuffer(r.centroid, np.float32) for r in fitted]),
+                          [r.label for r in fitted], np.array([r.least for r in fitted]))
+    return calibrated(model, chosen.where("held"), slack)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
