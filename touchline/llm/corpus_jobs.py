@@ -2,11 +2,11 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm import (bpe, decontamination, language, line_runs, near_duplicates, neighbours, repeated_units, surrogates,
-                           token_counts, toxicity)
+from touchline.llm import (bpe, decontamination, language, line_runs, near_duplicates, neighbours, repeated_units,
+                           source_mixing, surrogates, token_counts, toxicity)
 from touchline.sources.tables import table_path
 
 
@@ -80,3 +80,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = spark.read.parquet(table_path(folder, "embeddings"))
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes of every document; sources weigh 1, 2, 3, 1 and so on by name."""
+    docs = documents(spark, folder)
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().withColumn("weight", (number - 1) % 3 + 1)
+    mixed = source_mixing.mix_to_targets(docs, weights)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "finish")
