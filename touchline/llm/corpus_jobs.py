@@ -65,8 +65,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled four fifths."""
     docs, labels = documents(spark, folder), spark.read.parquet(table_path(folder, "labels"))
-    known = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(known), keep=["doc_id"])
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.where(~held_out())), keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

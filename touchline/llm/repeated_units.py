@@ -7,15 +7,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from touchline.llm.batches import parts, stored
+from touchline.llm.batches import parts
+from touchline.sources.workspace import written
 
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r".+?(?:[.!?]+(?=\s)|\Z)")
 WORD = re.compile(r"\w+")
+SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
 def units_of(text: str | None, min_words: int) -> Iterator[tuple[int, int, list[str]]]:
@@ -79,26 +82,46 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sentences do.  Null and empty texts have no units, and a null id ranks first.  Rows that repeat an id and a text stand
     for the same occurrence and do not repeat each other.
     """
-    units = stored(text_units(docs, id_column, text_column, min_words))
+    units = written(text_units(docs, id_column, text_column, min_words), "text-units")
     first = units.groupBy("high", "low").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
     # Stored, the first places join as a table of their own, so that Spark can split the rows of a very common unit.
     same = F.col("id").eqNullSafe(F.col("first.id"))
-    return (units.join(stored(first.where("n > 1").drop("n")), ["high", "low"])
+    return (units.join(written(first.where("n > 1").drop("n"), "repeated-units"), ["high", "low"])
             .where(~(same & (F.col("start") == F.col("first.start"))))
             .withColumn("start", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))).where("start < end")
             .select(F.col("id").alias(id_column), "start", "end", F.col("first.id").alias(f"kept_{id_column}"),
                     F.col("first.start").alias("kept_start")))
 
 
+def kept_between(cuts: list[dict], length: int) -> list[dict]:
+    """The stretches of a text that no cut covers; cuts come in order and may overlap."""
+    kept, reached = [], 0
+    for cut in [*cuts, {"start": length, "end": length}]:
+        if reached < cut["start"]:
+            kept.append({"start": reached, "end": cut["start"]})
+        reached = max(reached, cut["end"])
+    return kept
+
+
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with the passages cut out, and ``kept_spans`` telling where each remaining piece stood."""
-    earlier = Window.partitionBy("cut_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.coalesce(F.max("end").over(earlier), F.lit(0))
-    between = F.when(F.col("reached") < F.col("start"), F.struct(F.col("reached").alias("start"), F.col("start").alias("end")))
-    spans = (passages.select(F.col(id_column).alias("cut_id"), "start", "end").withColumn("reached", reached)
-             .groupBy("cut_id").agg(F.array_sort(F.collect_list(between)).alias("between"), F.max("end").alias("last")))
-    rest = F.array(F.struct(F.coalesce("last", F.lit(0)).alias("start"), F.length(text_column).alias("end")))
-    kept = F.concat(F.coalesce("between", F.array().cast("array<struct<start:int,end:int>>")), F.filter(rest, lambda s: s["start"] < s["end"]))
-    joined = docs.join(spans, F.col(id_column).eqNullSafe(F.col("cut_id")), "left").withColumn("kept_spans", kept)
-    text = F.array_join(F.transform("kept_spans", lambda s: F.substring(F.col(text_column), s["start"] + 1, s["end"] - s["start"])), "")
-    return joined.withColumn(text_column, F.when(F.col(text_column).isNotNull(), text)).drop("cut_id", "between", "last")
+    """``docs`` with the passages cut out, and ``kept_spans`` telling where each remaining piece stood.
+
+    A null text stays null and has no spans; a document without passages keeps its
+    text.  Rows without an id lose what was found in any of them.  A column of ``docs``
+    named kept_spans is replaced.
+    """
+    cuts = passages.groupBy(F.col(id_column).alias("__cut_id")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("__cuts"))
+    joined = docs.drop("kept_spans").join(cuts, F.col(id_column).eqNullSafe(F.col("__cut_id")), "left").drop("__cut_id")
+    schema = StructType([*(f for f in joined.schema if f.name != "__cuts"), StructField("kept_spans", SPANS)])
+
+    def run(batches):
+        for batch in batches:
+            for part in parts(batch, text_column):
+                texts, spans = [], []
+                for text, found in zip(part[text_column].to_pylist(), part["__cuts"].to_pylist()):
+                    kept = None if text is None else kept_between(found or [], len(text))
+                    spans.append(kept)
+                    texts.append(text if not found or text is None else "".join(text[s["start"]:s["end"]] for s in kept))
+                columns = [pa.array(texts, pa.string()) if f.name == text_column else part[f.name] for f in schema.fields[:-1]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, to_arrow_type(SPANS))], names=schema.names)
+    return joined.mapInArrow(run, schema)

@@ -210,25 +210,29 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 2, seed: int = 5) ->
     return model
 
 
-def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
                    sample_per_label: int = 2500) -> ToxicityModel:
-    """A model from documents with a label of 0 or 1.
+    """A model from ``docs`` and the labels, 0 or 1, that ``labels`` gives some of their ids.
 
     It is fitted in one task on about ``sample_per_label`` documents of each
-    label, chosen by a hash of the id; rows without a text or label are left out.
+    label, chosen by a hash of the id before any text is read; documents without a
+    text and rows without an id or label are left out.  Without labelled documents of both
+    kinds every document gets the same low score.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")
-                           ).where("text is not null and label in (0, 1)")
-    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     nothing = ToxicityModel(np.zeros(CODES, np.float32), 0.0, np.array([-3.0, 0, 0, 0]))
     if len(sizes) < 2:
         return nothing
     share = F.when(F.col("label") == 1, sample_per_label / sizes[1]).otherwise(sample_per_label / sizes[0])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share)
+    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share)
+    chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(F.broadcast(sample), "id")
     odds = float(np.log(min(1, sample_per_label / sizes[0]) / min(1, sample_per_label / sizes[1])))
 
     def train(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values(["id", "text"])
+        sample = sample.sort_values(["id", "text", "label"])
+        if sample["label"].nunique() < 2:
+            return pd.DataFrame({"weights": [], "bias": [], "calibration": []})
         model = fit(sample["text"].tolist(), sample["label"].to_numpy())
         return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "calibration": [model.calibration.tolist()]})
     found = chosen.withColumn("all", F.lit(1)).groupBy("all").applyInPandas(train, "weights binary, bias double, calibration array<double>").collect()
