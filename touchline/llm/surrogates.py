@@ -54,7 +54,13 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
 
 
 def draw(key: bytes, kind: str, identity: str, attempt: int) -> str:
-    """The surrogate identity of an entity at the given attempt."""
+    """The surrogate identity of an entity at the given attempt.
+
+    From the second attempt on, signs are replaced too, and after every fourth the
+    surrogate grows by a letter, digit or syllable, so that there are always enough
+    different ones, also for ``******`` or for many addresses of one letter.
+    """
+    longer = attempt // 4
     digest = hmac.new(key, f"{kind}\0{identity}\0{attempt}".encode("utf-8", "replace"), hashlib.sha512).digest()
     stream = (b for i in range(1 << 20) for b in hashlib.sha512(digest + i.to_bytes(4, "big")).digest())
     if kind == "ip":
@@ -62,14 +68,14 @@ def draw(key: bytes, kind: str, identity: str, attempt: int) -> str:
     if kind.startswith("name"):
         consonants, vowels = ALPHABETS["cyrillic" if re.search("[а-я]", identity) else "latin"]
         ending = {"name_f": vowels[0], "name_m": consonants[next(stream) % len(consonants)]}[kind]
-        return " ".join("".join(consonants[next(stream) % len(consonants)] + vowels[next(stream) % 5] for _ in range(3))[:5] + ending
+        return " ".join("".join(consonants[next(stream) % len(consonants)] + vowels[next(stream) % 5] for _ in range(3 + longer))[:5 + 2 * longer] + ending
                         for _ in identity.split())
     local, at, domain = identity.partition("@")
     drawn = []
-    for c in local:
+    for c in local + ("0" if kind in ("card", "phone") else "a") * longer:
         if c.isdigit():
             drawn.append(str(next(stream) % 10))
-        elif c.isalpha():
+        elif c.isalpha() or attempt:
             letter = ("abcdef" if kind == "secret" and not re.search("[g-zG-Z]", identity) else "abcdefghijklmnopqrstuvwxyz")
             letter = letter[next(stream) % len(letter)]
             drawn.append(letter.upper() if c.isupper() else letter)
@@ -88,7 +94,7 @@ def shaped(surrogate: str, original: str, kind: str) -> str:
     """A surrogate identity in the format in which the original was written."""
     if kind in ("card", "phone"):
         digits = iter(surrogate)
-        return re.sub(r"\d", lambda _: next(digits), original)
+        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     if kind.startswith("name"):
         return surrogate.upper() if original.isupper() else surrogate.title()
     if kind == "secret":
