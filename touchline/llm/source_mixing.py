@@ -103,7 +103,7 @@ def mix_to_targets(docs: DataFrame, weights: DataFrame, budget: int | None = Non
         sorted_copies = Window.orderBy("due").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         fits = copies.where(F.col("range") == last.range).withColumn("upto", F.sum("due.size").over(sorted_copies) + F.lit(last.upto - last.words))
         end = fits.where(F.col("upto") <= budget).agg(F.max("due").alias("due")).first().due
-        end = F.struct(F.lit(end.finish), F.lit(end.order), F.lit(end.size)) if end else None
+        end = F.struct(F.lit(end.finish).alias("finish"), F.lit(end.order).cast("long").alias("order"), F.lit(end.size).cast("long").alias("size")) if end else None
         before = [F.least(F.floor(due(i)["finish"] * RANGES), F.lit(LAST_RANGE)) < last.range for i in range(passes)]
         taken = sum((b if end is None else b | (due(i) <= end)).cast("int") for i, b in enumerate(before))
     return queued.select(*(F.col(f"k{i}").alias(c) for i, c in enumerate(kept)), "source", "size", "source_size", "target",
