@@ -17,6 +17,7 @@ from touchline.functions.sizing import broadcast_if_small
 from touchline.operators import readers
 from touchline.sources import tables, workspace
 from touchline.streaming import jobs
+from touchline.streaming.offsets import missing_offsets
 from touchline.streaming.sinks import EpochSink, log_stream, run_available
 
 FEED_COLS = ["match_id", "partition", "offset", "team", "match_clock", "message"]
@@ -26,6 +27,11 @@ def _raw_stream(spark, folder):
     return log_stream(spark, tables.table_path(folder, "raw_log"))
 
 
+def _missing(spark, folder):
+    """The offsets that the raw log lacks as it stands, so that readers wait for all others and for no more."""
+    return missing_offsets(spark.read.schema(LOG).parquet(tables.table_path(folder, "raw_log")))
+
+
 def _insight_stream(spark, folder):
     return log_stream(spark, tables.table_path(folder, "insight_log"))
 
@@ -65,7 +71,7 @@ def stream_rejected_records(spark: SparkSession, folder: str, work: str | None =
 
 def score_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Score after each goal with per-match state kept across batches."""
-    return _run(spark, "score", jobs.score_feed(_raw_stream(spark, folder)), work, text_column="message",
+    return _run(spark, "score", jobs.score_feed(_raw_stream(spark, folder), _missing(spark, folder)), work, text_column="message",
                 rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
@@ -82,14 +88,14 @@ def pressure_detection_job(spark: SparkSession, folder: str, work: str | None =
 
     The records also stand in ``sink/insight-log``, in the shape of an insight log.
     """
-    found = jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder)))
+    found = jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder), _missing(spark, folder)))
     return _run(spark, "pressure-detector", found, work, outputs={"insight-log": jobs.insight_log_rows},
                 rejected=jobs.quarantine(_raw_stream(spark, folder)))
 
 
 def stream_pressure_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live pressure alerts with per-match state carried across batches, also written as an insight log."""
-    return _run(spark, "pressure-alerts", jobs.pressure_feed(_raw_stream(spark, folder)), work,
+    return _run(spark, "pressure-alerts", jobs.pressure_feed(_raw_stream(spark, folder), _missing(spark, folder)), work,
                 outputs={"insight-log": lambda alerts: jobs.insight_log_rows(jobs.insight_records(alerts))})
 
 
@@ -122,7 +128,7 @@ def stream_card_alerts(spark: SparkSession, folder: str, work: str | None = None
 
 def stream_running_score(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Goal feed with per-match score state, as rows and as text lines."""
-    return _run(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder)), work, text_column="message")
+    return _run(spark, "stream-score", jobs.score_feed(_raw_stream(spark, folder), _missing(spark, folder)), work, text_column="message")
 
 
 def stream_insight_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -138,7 +144,7 @@ def _insight_log_schema():
 
 def _detector_then_reader(spark, folder, work):
     """Run the detector (raw log -> insight log) and the insight reader (insight log -> lines)."""
-    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder))))
+    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder), _missing(spark, folder))))
     run_available(detector, f"{work}/checkpoint-detector", path=f"{work}/insight-log")
     insights = log_stream(spark, f"{work}/insight-log", schema=_insight_log_schema())
     sink = EpochSink(f"{work}/insight-lines", "message")
@@ -164,7 +170,7 @@ def monitoring_system(spark: SparkSession, folder: str, work: str | None = None)
     work = work or workspace.fresh_dir(spark, "system")
     raw = _raw_stream(spark, folder)
     out = []
-    for name, df in (("shot", jobs.shot_feed(raw)), ("card", jobs.card_feed(raw)), ("score", jobs.score_feed(raw))):
+    for name, df in (("shot", jobs.shot_feed(raw)), ("card", jobs.card_feed(raw)), ("score", jobs.score_feed(raw, _missing(spark, folder)))):
         sink = EpochSink(f"{work}/{name}", "message")
         run_available(df, f"{work}/checkpoint-{name}", sink=sink)
         out.append(sink.read(spark).select(F.lit(name).alias("sink"), "match_id", "partition", "offset", "message"))
@@ -197,7 +203,8 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
     sink = EpochSink(f"{work}/sink", "message")
     for after in (False, True):
         marked.filter(F.col("_after") == after).drop("position", "_after").write.mode("append").parquet(source)
-        run_available(jobs.score_feed(log_stream(spark, source)), f"{work}/checkpoint", sink=sink)
+        missing = missing_offsets(spark.read.parquet(source))
+        run_available(jobs.score_feed(log_stream(spark, source), missing), f"{work}/checkpoint", sink=sink)
     goals = sink.read(spark)
     return goals.join(pos, "partition", "left").select(
         "match_id", "partition", "offset", "goals_a", "goals_b",

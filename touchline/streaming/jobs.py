@@ -11,8 +11,8 @@
 Every function takes a streaming log frame and returns the streaming result;
 :mod:`touchline.plans.live_jobs` wires them to sources, sinks and
 checkpoints.  Copies of a captured record have the same partition and offset.
-The score and pressure readers keep the last offset applied per match and
-partition, which costs no state per record.  The stateless feeds remember the
+The score and pressure readers keep the offsets read as ranges, which cost no
+state per record.  The stateless feeds remember the
 records they gave a line for, unless ``dedupe=False``, as for a Kafka source,
 which never repeats an offset.
 """
@@ -57,11 +57,10 @@ def insight_quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(decode.rejected_insights(log, with_value=True), dedupe)
 
 
-def score_feed(log: DataFrame) -> DataFrame:
-    """One row per goal with the match score after it."""
-    g = score.goals(logframes.enriched_events(log, types=[rules.SHOT])).select("match_id", "partition", "offset", "side",
-                                                             "match_clock")
-    return state.live_running_score(g).select(
+def score_feed(log: DataFrame, missing: dict | None = None, scores: DataFrame | None = None) -> DataFrame:
+    """One row per goal with the match score after it; see :func:`state.live_running_score` for the other arguments."""
+    g = score.goals(logframes.enriched_events(log, types=[rules.SHOT]))
+    return state.live_running_score(g, log, missing, scores).select(
         "match_id", "partition", "offset", "side", "goals_a", "goals_b", "match_clock", "message")
 
 
@@ -82,9 +81,9 @@ def pressure_actions(log: DataFrame) -> DataFrame:
     return logframes.actions_undeduplicated(log).withColumn("now", clock.ingest_ms(F.col("timestamp")))
 
 
-def pressure_feed(log: DataFrame, wall_clock: bool = False) -> DataFrame:
-    """Pressure alerts: match_id, partition, offset, team, insight, match_clock."""
-    return state.live_pressure_alerts(pressure_actions(log), wall_clock=wall_clock)
+def pressure_feed(log: DataFrame, missing: dict | None = None, states: DataFrame | None = None, wall_clock: bool = False) -> DataFrame:
+    """Pressure alerts: match_id, partition, offset, team, insight, match_clock; see :func:`state.live_pressure_alerts`."""
+    return state.live_pressure_alerts(pressure_actions(log), log, missing, states, wall_clock=wall_clock)
 
 
 def insight_records(alerts: DataFrame) -> DataFrame:

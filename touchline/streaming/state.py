@@ -1,108 +1,198 @@
-"""Per-match state functions for the live score and the live pressure detector."""
+"""Live per-match state: the running score and the pressure detector.
+
+Both apply a match's records in log order, whatever files, batches and order
+the records come in.  :class:`InLogOrder` keeps for each partition of the log the
+ranges of offsets read so far.  A record waits until every offset before it has
+been read or is known to be missing, and one that was read before is a copy.
+
+Matches are dealt over :data:`SHARDS` keys.  Each hears of all offsets that a
+batch brought, as a few ranges, and holds the state and the waiting records of
+its own matches.
+"""
 
 import sys
 import time
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from touchline.functions import messages
 from touchline.functions.rules import DEFAULT, Rules
 from touchline.operators.pressure import PressureState
+from touchline.streaming import offsets
+
+# The processors run in Python workers; ship the code of these modules with them.
+for module in (__name__, offsets.__name__):
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+SHARDS = 64
+PLACE = ["match_id", "partition", "offset"]
+
+
+class ScoreRule:
+    """Counts a match's goals; one row per goal with the score after it."""
 
-# The state functions run in Python workers; ship this module's code with them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    reads = "side string, match_clock string"
+    state = "goals_a int, goals_b int"
+    gives = "match_id string, partition int, offset long, side string, goals_a int, goals_b int, match_clock string"
 
-SCORE_OUT = ("match_id string, partition int, offset long, side string, goals_a int, goals_b int, "
-             "match_clock string")
-SCORE_STATE = "goals_a int, goals_b int, applied map<int, long>"
+    def apply(self, goals: pd.DataFrame, state: tuple | None) -> tuple[tuple, pd.DataFrame]:
+        a, b = state or (0, 0)
+        home = (goals["side"] == "A").to_numpy()
+        scored = goals.assign(goals_a=a + np.cumsum(home), goals_b=b + np.cumsum(~home))
+        return (int(a + home.sum()), int(b + (~home).sum())), scored
 
-PRESSURE_OUT = "match_id string, partition int, offset long, team string, match_clock string"
-PRESSURE_STATE = "streak int, anchor long, team string, opener_partition int, opener_offset long, applied map<int, long>"
 
+class PressureRule:
+    """Steps a match through the pressure rule; one row per alert."""
 
-def _new_rows(pdfs, applied):
-    """A match's rows of one batch in log order, without copies of applied records.
+    reads = "team_name string, in_zone boolean, now long, match_clock string"
+    state = "streak int, anchor_ms long, team string"
+    gives = "match_id string, partition int, offset long, team_name string, match_clock string"
+
+    def __init__(self, window_ms: int, threshold: int, wall_clock: bool):
+        self.window_ms, self.threshold, self.wall_clock = window_ms, threshold, wall_clock
+
+    def apply(self, actions: pd.DataFrame, state: tuple | None) -> tuple[tuple, pd.DataFrame]:
+        match, alerts = PressureState(*(state or ())), []
+        for team, in_zone, now in zip(actions["team_name"], actions["in_zone"], actions["now"]):
+            now = int(time.time() * 1000) if self.wall_clock else int(now)
+            alerts.append(match.step(bool(in_zone), team, now, None, self.window_ms, self.threshold)[1])
+        return (match.streak, match.anchor, match.team), actions[np.array(alerts, bool)]
+
+
+class InLogOrder(StatefulProcessor):
+    """Applies a rule to the records of each match in log order (offset, then partition).
+
+    ``missing`` names the offsets that will not come; without it no record waits, and
+    each batch is applied in order as it comes.  A record without a key can be in any
+    partition, so its match, ``keyless``, waits for all of them.  A record that was
+    thought missing and comes after all is applied when it comes.
+    """
 
-    ``applied`` maps each source partition to the last offset applied; it is
-    moved on as the rows are taken.  A match's records arrive in offset order, so
-    whatever is not past that offset is a copy.
+    def __init__(self, rule, missing: dict | None, keyless: str):
+        self.rule, self.missing, self.keyless = rule, missing, keyless
+
+    def init(self, handle) -> None:
+        self.read = handle.getMapState("read", "partition int", "ranges binary")
+        self.waiting = handle.getValueState("waiting", "records binary")
+        self.matches = handle.getMapState("matches", "match_id string", self.rule.state)
+
+    def handleInitialState(self, key, rows, timers) -> None:
+        for match_id, *state in rows.drop(columns="shard").itertuples(index=False):
+            self.matches.updateValue((match_id,), tuple(None if pd.isna(v) else v for v in state))
+
+    def handleInputRows(self, key, rows, timers):
+        batch = pd.concat([r for r in rows], ignore_index=True)
+        news = batch["arrived"].notna()
+        before = {p: np.frombuffer(v, np.int64).reshape(-1, 2) for (p,), (v,) in self.read.iterator()}
+        records = batch[~news].drop(columns=["shard", "arrived"]).drop_duplicates(["partition", "offset"])
+        copies = np.zeros(len(records), bool)
+        for partition, ranges in before.items():
+            copies |= (records["partition"] == partition).to_numpy() & offsets.holds(ranges, records["offset"].to_numpy())
+        records = records[~copies]
+
+        now_read = dict(before)
+        for partition, found in batch[news].groupby("partition")["arrived"]:
+            now_read[partition] = offsets.union(before.get(partition, offsets.NONE), *(np.frombuffer(x, np.int64).reshape(-1, 2) for x in found))
+            self.read.updateValue((int(partition),), (now_read[partition].tobytes(),))
+        records = self._due(records, now_read)
+        for match_id, own in records.sort_values(["offset", "partition"]).groupby("match_id", sort=False):
+            known = self.matches.getValue((match_id,)) if self.matches.containsKey((match_id,)) else None
+            state, found = self.rule.apply(own, known)
+            self.matches.updateValue((match_id,), state)
+            if len(found):
+                yield found[[f.split()[0] for f in self.rule.gives.split(", ")]]
+
+    def _due(self, records: pd.DataFrame, read: dict) -> pd.DataFrame:
+        """The records whose turn has come, of these and of those that waited; the others wait on."""
+        if self.missing is None:
+            return records
+        if self.waiting.exists():
+            held = self.waiting.get()[0]
+            if held:
+                records = pd.concat([pa.ipc.open_stream(held).read_pandas(), records], ignore_index=True)
+        upto = {p: offsets.complete_up_to(offsets.union(read.get(p, offsets.NONE), np.array(self.missing.get(p, offsets.NONE), np.int64).reshape(-1, 2)))
+                for p in {*read, *self.missing}}
+        reached = records["partition"].map(upto).fillna(0).astype("int64")
+        reached = reached.where(records["match_id"] != self.keyless, min(upto.values(), default=0))
+        due = records["offset"] < reached
+        self.waiting.update((_packed(records[~due]),))
+        return records[due]
+
+    def close(self) -> None:
+        pass
+
+
+def _packed(records: pd.DataFrame) -> bytes:
+    if not len(records):
+        return b""
+    table, sink = pa.Table.from_pandas(records, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _arrived(batches):
+    """The offsets of a task's records as ranges, one row per partition."""
+    found = {}
+    for batch in batches:
+        partition, offset = (batch[c].to_numpy() for c in ("partition", "offset"))
+        for p in np.unique(partition):
+            found[p] = offsets.union(found.get(p, offsets.NONE), offsets.ranges_of(offset[partition == p]))
+    if found:
+        yield pa.RecordBatch.from_pydict({"partition": pa.array(list(found), pa.int32()), "arrived": [r.tobytes() for r in found.values()]})
+
+
+def _shard(match_id: str = "match_id"):
+    return F.pmod(F.xxhash64(match_id), F.lit(SHARDS)).cast("int").alias("shard")
+
+
+def in_log_order(records: DataFrame, log: DataFrame, rule, missing: dict | None, known: DataFrame | None, keyless: str) -> DataFrame:
+    """``rule`` applied per match to ``records``, which come from the log stream ``log``.
+
+    ``known`` seeds the state: match_id and the columns of the rule's state.
     """
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["offset", "partition"], kind="stable")
-    for r in rows.itertuples(index=False):
-        if r.offset > applied.get(r.partition, -1):
-            applied[r.partition] = r.offset
-            yield r
-
-
-def _score_step(key, pdfs, state):
-    a, b, applied = state.get if state.exists else (0, 0, {})
-    applied, out = dict(applied), []
-    for r in _new_rows(pdfs, applied):
-        if r.side == "A":
-            a += 1
-        else:
-            b += 1
-        out.append((r.match_id, r.partition, r.offset, r.side, a, b, r.match_clock))
-    if out:
-        state.update((a, b, applied))
-        yield pd.DataFrame(out, columns=["match_id", "partition", "offset", "side", "goals_a", "goals_b",
-                                         "match_clock"])
-
-
-def live_running_score(goal_rows: DataFrame) -> DataFrame:
+    names = [f.split()[0] for f in rule.reads.split(", ")]
+    blank = {"string": F.lit(""), "boolean": F.lit(False), "long": F.lit(0).cast("long")}
+    facts = records.select(_shard(), *PLACE, *names, F.lit(None).cast("binary").alias("arrived"))
+    news = log.select("partition", "offset").mapInArrow(_arrived, "partition int, arrived binary").select(
+        F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), F.lit("").alias("match_id"), "partition",
+        F.lit(-1).cast("long").alias("offset"), *(blank[f.split()[1]].alias(n) for n, f in zip(names, rule.reads.split(", "))), "arrived")
+    seeds = None if known is None else known.select(_shard(), "match_id", *(f.split()[0] for f in rule.state.split(", "))).groupBy("shard")
+    return facts.union(news).groupBy("shard").transformWithStateInPandas(
+        InLogOrder(rule, missing, keyless), rule.gives, "append", "none", initialState=seeds)
+
+
+def live_running_score(goal_rows: DataFrame, log: DataFrame, missing: dict | None = None, scores: DataFrame | None = None,
+                       r: Rules = DEFAULT) -> DataFrame:
     """Score after each goal, with the per-match score kept across batches (no expiry).
 
-    ``goal_rows`` are goal events with match_id, partition, offset, side and
-    match_clock, copies included; each match's goals must arrive in log order
-    across batches, in any order inside a batch.
+    ``goal_rows`` are the goal events of ``log`` with match_id, partition, offset, side
+    and match_clock, copies included.  ``scores`` (match_id, goals_a, goals_b) are those
+    before the log begins.  See :class:`InLogOrder` for ``missing``.
     """
-    scored = goal_rows.select("match_id", "partition", "offset", "side", "match_clock").groupBy("match_id") \
-        .applyInPandasWithState(_score_step, SCORE_OUT, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)
+    scored = in_log_order(goal_rows, log, ScoreRule(), missing, scores, r.unknown_match)
     return scored.withColumn("message", messages.goal_line(F.col("match_id"), F.col("match_clock"),
                                                           F.col("goals_a"), F.col("goals_b")))
 
 
-def _pressure_step_factory(window_ms, threshold, wall_clock):
-    def step(key, pdfs, state):
-        applied = {}
-        if state.exists:
-            streak, anchor, team, opart, ooff, applied = state.get
-            st = PressureState(streak, anchor, team, (opart, ooff) if team is not None else None)
-        else:
-            st = PressureState()
-        applied, out = dict(applied), []
-        for r in _new_rows(pdfs, applied):
-            now = int(time.time() * 1000) if wall_clock else int(r.now)
-            _, alert = st.step(bool(r.in_zone), r.team_name, now, (r.partition, r.offset), window_ms, threshold)
-            if alert:
-                out.append((r.match_id, r.partition, r.offset, r.team_name, r.match_clock))
-        opart, ooff = st.opener if st.opener is not None else (None, None)
-        state.update((st.streak, st.anchor, st.team, opart, ooff, applied))
-        if out:
-            yield pd.DataFrame(out, columns=["match_id", "partition", "offset", "team", "match_clock"])
-    return step
-
-
-def live_pressure_alerts(actions: DataFrame, r: Rules = DEFAULT, wall_clock: bool = False) -> DataFrame:
+def live_pressure_alerts(actions: DataFrame, log: DataFrame, missing: dict | None = None, states: DataFrame | None = None,
+                         r: Rules = DEFAULT, wall_clock: bool = False) -> DataFrame:
     """Pressure alerts with per-match (streak, anchor, team) carried across batches.
 
-    ``actions`` are on-ball actions with match_id, partition, offset,
-    team_name, in_zone, now and match_clock, copies included; each match's must
-    arrive in log order across batches.  With ``wall_clock`` the
+    ``actions`` are the on-ball actions of ``log`` with match_id, partition, offset,
+    team_name, in_zone, now and match_clock, copies included.  ``states`` (match_id,
+    streak, anchor_ms, team) are those before the log begins.  With ``wall_clock`` the
     window runs on the reader's own clock at the moment each record is
     applied, as a detector without a clock column must; its output then depends on
     reading speed.
     """
-    cols = ["match_id", "partition", "offset", "team_name", "in_zone", "now", "match_clock"]
-    step = _pressure_step_factory(r.window_ms, r.threshold, wall_clock)
-    found = actions.select(*cols).groupBy("match_id").applyInPandasWithState(
-        step, PRESSURE_OUT, PRESSURE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return found.select("match_id", "partition", "offset", "team", F.lit(r.pressure_insight).alias("insight"),
-                        "match_clock")
+    rule = PressureRule(r.window_ms, r.threshold, wall_clock)
+    found = in_log_order(actions, log, rule, missing, states, r.unknown_match)
+    return found.select(*PLACE, F.col("team_name").alias("team"), F.lit(r.pressure_insight).alias("insight"), "match_clock")
