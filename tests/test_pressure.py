@@ -6,6 +6,7 @@ the rule written here.
 
 import random
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -126,3 +127,27 @@ def test_state_and_windows(spark):
     assert states["N"].team is None and states["N"].anchor_ms is None and states["N"].actions == 3
     win = pressure.windows(folded).filter("match_id = 'M'").collect()
     assert {(r.window_partition, r.window_offset, r.anchor_ms) for r in win} == {(0, 0, 0)}
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("AB"), st.booleans(), st.integers(0, 1500), st.integers(0, 9)), min_size=1, max_size=150),
+       st.lists(st.integers(0, 150), max_size=12))
+def test_fold_carries_on_between_batches(steps, cuts):
+    """Every column equals stepping through the rule, wherever the batches are cut and with late times."""
+    state, now, run, latest, rows, want = pressure.PressureState(), 0, 0, None, [], []
+    for i, (team, zone, gap, late) in enumerate(steps):
+        now += gap
+        at = now - 8000 * (late == 9)
+        if zone:
+            if latest is None or team != state.team or at - latest > 10_000:
+                run += 1
+            latest = at if latest is None else max(latest, at)
+        streak, alert = state.step(zone, team, at, i, 10_000, 4)
+        rows.append(("M", run, i, zone, team, at))
+        want.append((streak, alert, state.anchor, state.opener))
+    frame = pd.DataFrame(rows, columns=["match_id", "run", "offset", "in_zone", "team_name", "now"])
+    bounds = sorted({0, len(rows), *(c for c in cuts if c < len(rows))})
+    pieces = [frame.iloc[a:b] for a, b in zip(bounds, bounds[1:])]
+    got = pd.concat(list(pressure._make_fold(["match_id"], ["offset"], 10_000, 4)(iter(pieces))))
+    found = [tuple(None if pd.isna(v) else v for v in r) for r in got[["streak", "alert", "anchor_ms", "window_offset"]].itertuples(index=False)]
+    assert found == want

@@ -18,9 +18,10 @@ later than any window before it could last.  The actions thus split into
 independent *runs*, also where one team has the ball for a whole match.  Run numbers come from a blocked scan (:mod:`scan`), which stays
 parallel inside a huge match.  Each run is then folded in order by a
 streaming ``mapInPandas`` over partitions sorted by (match, run, order): the
-fold reads Arrow batches one at a time and carries three values between
-rows, so memory stays flat however long a run is.  The same step function
-drives the live detector's per-match state.  Without expiry the streak is a
+fold reads Arrow batches one at a time and carries a window and a streak between
+them, so memory stays flat however long a run is.  Inside a batch it loops over
+windows, not over actions.  The live detector steps through the same rule action by
+action (:class:`PressureState`).  Without expiry the streak is a
 count of in-zone actions since the last break, which needs no Python.
 """
 
@@ -82,40 +83,67 @@ def _fold_schema(df: DataFrame, order) -> T.StructType:
     return T.StructType(fields)
 
 
+def _opens(run: np.ndarray, now: np.ndarray, window_ms: int) -> np.ndarray:
+    """Which in-zone actions open a window; ``run`` is their run's number, ascending.
+
+    A window ends at the first later action more than ``window_ms`` past its anchor,
+    which is where the latest time so far of its run passes that mark.  The
+    next windows of all runs are looked up together, so there are as many steps as
+    the run with the most windows has windows.
+    """
+    low, opens = now.min(), np.zeros(len(now), bool)
+    span = now.max() - low + window_ms + 1
+    latest = np.maximum.accumulate(run * span + now - low)
+    at = np.flatnonzero(np.diff(run, prepend=-1))
+    while len(at):
+        opens[at] = True
+        following = np.searchsorted(latest, run[at] * span + now[at] - low + window_ms, side="right")
+        inside = following < len(now)
+        at, following = at[inside], following[inside]
+        at = following[run[following] == run[at]]
+    return opens
+
+
 def _make_fold(keys, order, window_ms, threshold):
     group_cols = list(keys) + ["run"]
 
     def fold(batches):
-        current = object()
-        state = PressureState()
+        # The run that the last batch ended in: its key, what its window began with, and its streak.
+        group, opener, streak = None, None, 0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
-            ids = list(zip(*[pdf[c].tolist() for c in order]))
-            in_zone = pdf["in_zone"].to_numpy(dtype=bool)
-            teams = pdf["team_name"].tolist()
-            now = pdf["now"].to_numpy(dtype=np.int64)
-            streak = np.zeros(n, dtype=np.int32)
-            alert = np.zeros(n, dtype=bool)
-            anchor = [None] * n
-            opener = [None] * n
-            for i in range(n):
-                if groups[i] != current:
-                    current = groups[i]
-                    state = PressureState()
-                streak[i], alert[i] = state.step(bool(in_zone[i]), teams[i], int(now[i]), ids[i],
-                                                 window_ms, threshold)
-                anchor[i] = state.anchor
-                opener[i] = state.opener
+            changes = np.zeros(n + 1, bool)
+            for c in group_cols:
+                values = pdf[c].to_numpy()
+                changes[2:] |= values[1:] != values[:-1]
+            first, last = (tuple(pdf[c].iloc[i] for c in group_cols) for i in (0, -1))
+            changes[1] = first != group
+            # Row 0 stands for that run's window so far.
+            in_zone = np.append(opener is not None, pdf["in_zone"].to_numpy(dtype=bool))
+            columns = {c: np.append(0 if opener is None else opener[c], pdf[c].to_numpy(dtype=np.int64)) for c in ("now", *order)}
+            run, row = np.cumsum(changes), np.arange(n + 1)
+            opens = np.zeros(n + 1, bool)
+            if in_zone.any():
+                opens[in_zone] = _opens(run[in_zone], columns["now"][in_zone], window_ms)
+
+            window = np.maximum.accumulate(np.where(opens, row, -1))
+            known = window >= np.maximum.accumulate(np.where(changes, row, 0))
+            counted = np.cumsum(in_zone) - in_zone[0] + streak
+            before = np.where(opens, counted - 1, np.where(in_zone, 0, counted))
+            before[0] = 0
+            number = counted - np.maximum.accumulate(before)
+            left = np.where(in_zone, (number - 1) % threshold + 1, 0)
+
             out = pdf.copy()
-            out["streak"] = streak
-            out["alert"] = alert
-            out["anchor_ms"] = pd.array(anchor, dtype="Int64")
-            for j, c in enumerate(order):
-                out[f"window_{c}"] = pd.array([None if o is None else o[j] for o in opener], dtype="Int64")
+            out["streak"] = left[1:].astype(np.int32)
+            out["alert"] = left[1:] == threshold
+            for name, c in [("anchor_ms", "now"), *((f"window_{c}", c) for c in order)]:
+                out[name] = pd.arrays.IntegerArray(columns[c][window][1:], ~known[1:])
             yield out
+            group, streak = last, int(number[-1]) % threshold
+            opener = {c: int(v[window[-1]]) for c, v in columns.items()} if known[-1] else None
 
     return fold
 
