@@ -120,3 +120,13 @@ def test_insight_offsets_differ_between_all_partitions(spark):
     records = spark.createDataFrame([("G", "{}", p, o) for p in (0, 1, 1024, 5000) for o in (0, 1, 2, 1024)],
                                     "match_id string, value string, partition int, offset long")
     assert jobs.insight_log_rows(records).select("offset").distinct().count() == 16
+
+
+def test_of_repeated_members_the_last_counts(spark):
+    """Members written twice by a careless producer, made up for the test."""
+    event = '{"index": 1, "index": 2, "type": {"id": 1, "name": "PASS", "name": "SHOT"}, "period": "x", "period": 1}'
+    insight = '{"matchId": "M", "team": "A", "team": "B", "insight": "i", "tempoRegulamentar": null}'
+    log = log_frame(spark, [("M", event, 0, 0), ("M", insight, 0, 1)])
+    (row,) = decode.decode_events(log.where("offset = 0")).collect()
+    assert (row["index"], row.type.name, row.period) == (2, "SHOT", 1) and decode.rejected_events(log.where("offset = 0")).isEmpty()
+    assert [r.team for r in decode.decode_insights(log.where("offset = 1")).collect()] == ["B"]

@@ -45,6 +45,15 @@ ITEM_LIST_OK = rf"^ARRAY<(VOID|{_ITEM_OK})>$"
 SCALAR_NUM_OK = rf"^{_NUM_KINDS}$"
 
 
+def parsed_json(df: DataFrame, text: Column) -> Column:
+    """``text`` as a VARIANT, null if it is not JSON; of a repeated member the last one counts.
+
+    Spark takes repeated members from a session setting, so it is set on the session of ``df``.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
+
+
 def member(v: Column, name: str) -> Column:
     """The member ``name`` of a VARIANT object as a VARIANT, SQL null if absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

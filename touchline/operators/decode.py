@@ -30,7 +30,7 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
 def _parsed(log: DataFrame) -> DataFrame:
     """The log with ``_v``, its value as the only element of a JSON list: text after an object is then malformed."""
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$", "array<variant>")
+    listed = F.try_variant_get(jsonshape.parsed_json(log, F.concat(F.lit("["), "value", F.lit("]"))), "$", "array<variant>")
     only = F.when(F.size("_listed") == 1, F.element_at("_listed", 1))
     return log.withColumn("_listed", listed).withColumn("_v", only).drop("_listed")
 

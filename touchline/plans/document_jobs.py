@@ -33,13 +33,13 @@ def rejected_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.rejected_documents(_files(spark, folder))
 
 
-def upsert_match_events(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_match_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The match-events table after merging every delivery into a persistent table.
 
-    The table lives in a fresh folder under the session's checkpoint folder;
-    a re-delivered file replaces all earlier events of that file.
+    The table lies in ``target``, a fresh folder if not given, and goes on from what
+    is there; a re-delivered file replaces all earlier events of that file.
     """
-    table = DocumentEventsTable(workspace.fresh_dir(spark, "match-events"))
+    table = DocumentEventsTable(target or workspace.fresh_dir(spark, "match-events"))
     table.merge(documents.delivered_rows(_files(spark, folder)))
     return table.read(spark)
 
@@ -49,7 +49,8 @@ def ingest_match_files(spark: SparkSession, folder: str, target: str | None = No
 
     ``target`` (a fresh folder if not given) gets the records in ``log`` and the
     deliveries that cannot be loaded, with the reason, in ``rejected``.  A run into
-    a folder that already has a log adds only deliveries that are not in it.
+    a folder that already has a log adds only deliveries that are not in it; the
+    result is what the latest deliveries hold, as the log keeps the earlier ones too.
     """
     target = target or workspace.fresh_dir(spark, "match-documents")
     latest = documents.latest_deliveries(_files(spark, folder))
@@ -62,7 +63,8 @@ def ingest_match_files(spark: SparkSession, folder: str, target: str | None = No
     if listed is not None:
         rejected = rejected.join(listed, documents.DELIVERY, "left_anti")
     rejected.write.mode("append").parquet(f"{target}/rejected")
-    return spark.read.parquet(f"{target}/log").select(F.col("key").alias("match_id"), "seq", F.col("value").alias("event"))
+    current = spark.read.parquet(f"{target}/log").join(latest.select(*documents.DELIVERY), documents.DELIVERY, "left_semi")
+    return current.select(F.col("key").alias("match_id"), "seq", F.col("value").alias("event"))
 
 
 def _current(spark, folder):

@@ -11,6 +11,7 @@ records that they cannot read to ``quarantine`` in that folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.schema import LOG
 from touchline.functions.sizing import broadcast_if_small
@@ -18,7 +19,8 @@ from touchline.operators import readers
 from touchline.sources import tables, workspace
 from touchline.streaming import jobs
 from touchline.streaming.offsets import missing_offsets
-from touchline.streaming.sinks import EpochSink, log_stream, run_available
+from touchline.streaming.documents import DocumentIngest, delivery_stream
+from touchline.streaming.sinks import EpochSink, log_stream, make_folder, run_available, start_reader
 
 FEED_COLS = ["match_id", "partition", "offset", "team", "match_clock", "message"]
 
@@ -142,46 +144,81 @@ def _insight_log_schema():
                                       T.StructField("source_offset", T.LongType())])
 
 
-def _detector_then_reader(spark, folder, work):
-    """Run the detector (raw log -> insight log) and the insight reader (insight log -> lines)."""
-    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder), _missing(spark, folder))))
-    run_available(detector, f"{work}/checkpoint-detector", path=f"{work}/insight-log")
+def start_readers(log: DataFrame, work: str, missing: dict | None = None, **trigger) -> dict[str, StreamingQuery]:
+    """Start the system's readers of an event log side by side; returns their queries by name.
+
+    ``log`` is a stream from files or from Kafka.  The shot, card and score readers write
+    rows and text lines, ``quarantine`` keeps unreadable records, and the detector writes
+    an insight log, which the insight reader follows.  Each lies in a folder of its own under
+    ``work`` with a checkpoint, so each can stop, fail and start again without the others.
+    ``missing`` is needed for files in any order (see ``streaming.state.InLogOrder``).
+    They keep running unless ``trigger`` says otherwise.
+    """
+    spark = log.sparkSession
+    feeds = {"shot": jobs.shot_feed(log), "card": jobs.card_feed(log), "score": jobs.score_feed(log, missing), "quarantine": jobs.quarantine(log)}
+    running = {name: start_reader(df, f"{work}/checkpoint-{name}", sink=EpochSink(f"{work}/{name}", None if name == "quarantine" else "message"), **trigger)
+               for name, df in feeds.items()}
+    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(log, missing)))
+    make_folder(spark, f"{work}/insight-log")
+    running["detector"] = start_reader(detector, f"{work}/checkpoint-detector", path=f"{work}/insight-log", **trigger)
+    if "availableNow" in trigger:  # what is available to the insight reader is what the detector writes now
+        running["detector"].awaitTermination()
     insights = log_stream(spark, f"{work}/insight-log", schema=_insight_log_schema())
-    sink = EpochSink(f"{work}/insight-lines", "message")
-    run_available(jobs.insight_feed(insights), f"{work}/checkpoint-insight-reader", sink=sink)
-    return sink.read(spark).drop("epoch")
+    running["insight"] = start_reader(jobs.insight_feed(insights), f"{work}/checkpoint-insight", sink=EpochSink(f"{work}/insight", "message"), **trigger)
+    return running
+
+
+def printed_lines(spark: SparkSession, work: str) -> DataFrame:
+    """Every line that the readers under ``work`` have printed: sink, match_id, partition and offset of the raw record, message."""
+    lines = spark.createDataFrame([], "sink string, match_id string, partition int, offset long, message string")
+    for name in ("shot", "card", "score", "insight"):
+        rows = tables.read_if_present(lambda: EpochSink(f"{work}/{name}").read(spark))
+        if rows is not None:
+            place = ["source_partition", "source_offset"] if name == "insight" else ["partition", "offset"]
+            lines = lines.union(rows.select(F.lit(name), "match_id", *place, "message"))
+    return lines
 
 
 def stream_detector_to_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live detector writing an insight log, chained to a live reader printing its lines."""
     work = work or workspace.fresh_dir(spark, "detector-feed")
-    lines = _detector_then_reader(spark, folder, work)
-    return lines.select("match_id", F.col("source_partition").alias("partition"),
-                        F.col("source_offset").alias("offset"), "team", "match_clock", "message")
+    detector = jobs.insight_log_rows(jobs.insight_records(jobs.pressure_feed(_raw_stream(spark, folder), _missing(spark, folder))))
+    run_available(detector, f"{work}/checkpoint-detector", path=f"{work}/insight-log")
+    insights = log_stream(spark, f"{work}/insight-log", schema=_insight_log_schema())
+    sink = EpochSink(f"{work}/insight-lines", "message")
+    run_available(jobs.insight_feed(insights), f"{work}/checkpoint-insight-reader", sink=sink)
+    return sink.read(spark).select("match_id", F.col("source_partition").alias("partition"),
+                                   F.col("source_offset").alias("offset"), "team", "match_clock", "message")
 
 
 def monitoring_system(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The whole system: shot, card, score and pressure readers plus the insight reader.
+    """The whole system over what the raw log holds now: every line of its readers, tagged by sink."""
+    work = work or workspace.fresh_dir(spark, "system")
+    for query in start_readers(_raw_stream(spark, folder), work, _missing(spark, folder), availableNow=True).values():
+        query.awaitTermination()
+    return printed_lines(spark, work)
+
 
-    Five queries, each with its own checkpoint; the insight reader reads the
-    insight log the detector writes, and a sixth query keeps the unreadable
-    records.  Returns every line, tagged by sink.
+def live_match_day(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Match documents are published to an event log as they arrive, while all readers follow it.
+
+    Returns every line printed, with the event that caused it.  The log numbers its
+    records without gaps, so the readers wait for whatever is not there yet.
+    Called again with the same folder, each part goes on where it stopped.
     """
-    work = work or workspace.fresh_dir(spark, "system")
-    raw = _raw_stream(spark, folder)
-    out = []
-    for name, df in (("shot", jobs.shot_feed(raw)), ("card", jobs.card_feed(raw)), ("score", jobs.score_feed(raw, _missing(spark, folder)))):
-        sink = EpochSink(f"{work}/{name}", "message")
-        run_available(df, f"{work}/checkpoint-{name}", sink=sink)
-        out.append(sink.read(spark).select(F.lit(name).alias("sink"), "match_id", "partition", "offset", "message"))
-    run_available(jobs.quarantine(raw), f"{work}/checkpoint-quarantine", sink=EpochSink(f"{work}/quarantine"))
-    lines = _detector_then_reader(spark, folder, work)
-    out.append(lines.select(F.lit("insight").alias("sink"), "match_id", F.col("source_partition").alias("partition"),
-                            F.col("source_offset").alias("offset"), "message"))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    work = work or workspace.fresh_dir(spark, "match-day")
+    published = DocumentIngest(f"{work}/documents")
+    make_folder(spark, f"{published.path}/log")
+    readers = start_readers(log_stream(spark, f"{published.path}/log"), work, missing={})
+    try:
+        run_available(delivery_stream(spark, tables.table_path(folder, "match_files")), f"{work}/checkpoint-documents", sink=published)
+        for name in ("shot", "card", "score", "quarantine", "detector", "insight"):  # the insight reader follows the detector
+            readers[name].processAllAvailable()
+    finally:
+        for query in readers.values():
+            query.stop()
+    caused_by = published.log(spark).select("partition", "offset", "file_name", "modified_at", "seq")
+    return printed_lines(spark, work).join(caused_by, ["partition", "offset"]).select("sink", "file_name", "modified_at", "seq", "match_id", "message")
 
 
 def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +249,7 @@ def score_after_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_documents(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Publish the delivered match documents as a stream and return the published events."""
-    from touchline.streaming.documents import DocumentIngest, delivery_stream
+    """Publish the delivered match documents to an event log as a stream and return the published events."""
     work = work or workspace.fresh_dir(spark, "document-ingest")
     sink = DocumentIngest(f"{work}/out")
     run_available(delivery_stream(spark, tables.table_path(folder, "match_files")), f"{work}/checkpoint", sink=sink)

@@ -224,13 +224,13 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                     "null_keys", "null_events", "malformed", "invalid", F.col("retried").cast("long")))
 
 
-def write_raw_log(spark: SparkSession, folder: str) -> DataFrame:
+def write_raw_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the distinct captured records as a clean keyed log and read it back.
 
-    The log is written under a fresh folder of the checkpoint folder; a
-    second append of the same records adds nothing.
+    The log lies in ``target``, a fresh folder if not given.  Run again there, after
+    a stop or when more was captured, the job adds the records that are missing.
     """
-    target = f"{workspace.fresh_dir(spark, 'raw-log')}/log"
+    target = target or f"{workspace.fresh_dir(spark, 'raw-log')}/log"
     log_writer.append_records(spark, log_writer.raw_records(_log(spark, folder)), target)
     return log_writer.read_log(spark, target)
 

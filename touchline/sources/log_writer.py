@@ -8,7 +8,7 @@ missing: the log never holds a record twice.  Each append is one Spark job
 whose files become visible together when it commits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import scan
@@ -23,6 +23,20 @@ def _existing(spark: SparkSession, target: str):
     return read_if_present(lambda: spark.read.parquet(target))
 
 
+def partition_of(source, partitions: int) -> Column:
+    """All records of one key go to one partition; records without a key are spread."""
+    spread = F.pmod(F.xxhash64(*source), F.lit(partitions))
+    return F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).otherwise(spread).cast("int")
+
+
+def numbered(records: DataFrame, ends: DataFrame | None, source, partitions: int, block_rows: int = scan.BLOCK_ROWS) -> DataFrame:
+    """``records`` with partition and offset, which goes on from ``ends`` (partition, end) in the order of ``source``."""
+    placed = records.withColumn("partition", partition_of(source, partitions))
+    counted = scan.running_sums(placed, ["partition"], list(source), {"_n": F.lit(1)}, block_rows)
+    counted = counted.withColumn("end", F.lit(0)) if ends is None else counted.join(F.broadcast(ends), "partition", "left")
+    return counted.withColumn("offset", F.coalesce(F.col("end"), F.lit(0)) + F.col("_n") - 1).drop("_n", "end")
+
+
 def append_records(spark: SparkSession, records: DataFrame, target: str, partitions: int = 3,
                    block_rows: int = scan.BLOCK_ROWS, source=SOURCE) -> None:
     """Append distinct ``records`` (key, value, timestamp and the ``source`` columns) to ``target``.
@@ -36,17 +50,8 @@ def append_records(spark: SparkSession, records: DataFrame, target: str, partiti
     todo = records.dropDuplicates(source)
     if existing is not None:
         todo = todo.join(existing.select(*source), source, "left_anti")
-    spread = F.pmod(F.xxhash64(*source), F.lit(partitions))
-    part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).otherwise(spread)
-    todo = todo.withColumn("partition", part.cast("int"))
-    numbered = scan.running_sums(todo, ["partition"], source, {"_n": F.lit(1)}, block_rows)
-    if existing is not None:
-        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-        numbered = numbered.join(F.broadcast(base), "partition", "left")
-    else:
-        numbered = numbered.withColumn("_base", F.lit(0).cast("long"))
-    out = numbered.select("key", "value", "timestamp", "partition",
-                          (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n") - 1).alias("offset"), *source)
+    ends = None if existing is None else existing.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    out = numbered(todo, ends, source, partitions, block_rows).select(*LOG_COLUMNS, *source)
     out.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.mode("append").parquet(target)
 
 
