@@ -40,8 +40,16 @@ def resume_readers(spark: SparkSession, folder: str, target: str | None = None)
     ``quarantine``, unreadable records of both logs; and ``positions``, where each reader stands now.
     """
     target = target or workspace.fresh_dir(spark, "resumed-readers")
+    raw, insights = tables.raw_log(spark, folder), tables.insight_log(spark, folder)
+    # The logs may grow meanwhile: their ends are fixed first, and each reader reads up to them and no further.
+    ends = raw.withColumn("topic", F.lit("events-raw")).unionByName(insights.withColumn("topic", F.lit("insights"))) \
+        .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    ends = F.broadcast(spark.createDataFrame(ends.collect(), ends.schema))
+
+    def up_to_ends(rows):
+        return rows.join(ends, ["topic", "partition"]).where(F.col("offset") < F.col("committed_offset")).drop("committed_offset")
     positions = readers.positions(tables.reader_commits(spark, folder)).select("group_id", "topic", "partition", "position")
-    lines = _all_lines(spark, folder).join(broadcast_if_small(positions), ["group_id", "topic", "partition"], "left")
+    lines = up_to_ends(_all_lines(spark, folder)).join(broadcast_if_small(positions), ["group_id", "topic", "partition"], "left")
     unread = lines.where("position is null or offset >= position")
     unread.select(*LINE, "team", "insight", "match_clock").write.partitionBy("group_id").parquet(f"{target}/lines")
     printed = spark.read.parquet(f"{target}/lines")
@@ -50,12 +58,9 @@ def resume_readers(spark: SparkSession, folder: str, target: str | None = None)
     printed.where("group_id = 'pressure-detector'").select(
         F.col("match_id").alias("key"), insight.alias("value"), "partition", "offset").write.parquet(f"{target}/insights")
 
-    raw, insights = tables.raw_log(spark, folder), tables.insight_log(spark, folder)
-    decode.rejected_events(raw, with_value=True).withColumn("topic", F.lit("events-raw")).unionByName(
-        decode.rejected_insights(insights, with_value=True).withColumn("topic", F.lit("insights"))) \
+    up_to_ends(decode.rejected_events(raw, with_value=True).withColumn("topic", F.lit("events-raw")).unionByName(
+        decode.rejected_insights(insights, with_value=True).withColumn("topic", F.lit("insights")))) \
         .dropDuplicates(["topic", "partition", "offset"]).write.parquet(f"{target}/quarantine")
-    ends = raw.withColumn("topic", F.lit("events-raw")).unionByName(insights.withColumn("topic", F.lit("insights"))) \
-        .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     groups = spark.createDataFrame([(g, "events-raw") for g in ("score-reader", "shot-reader", "card-reader", "pressure-detector")]
                                    + [("insight-reader", "insights")], "group_id string, topic string")
     ends.join(groups, "topic").withColumn("committed_at", F.current_timestamp()).write.parquet(f"{target}/positions")
