@@ -12,8 +12,7 @@ Every function takes a streaming log frame and returns the streaming result;
 :mod:`touchline.plans.live_jobs` wires them to sources, sinks and
 checkpoints.  Copies of a captured record have the same partition and offset.
 The score and pressure readers keep the offsets read as ranges, which cost no
-state per record.  The stateless feeds remember the
-records they gave a line for, unless ``dedupe=False``, as for a Kafka source,
+state per record.  So do the stateless feeds, unless ``dedupe=False``, as for a Kafka source,
 which never repeats an offset.
 """
 
@@ -26,35 +25,34 @@ from touchline.functions.rows import keep_where
 from touchline.operators import decode, encode, events, feeds, logframes, score
 from touchline.streaming import state
 
-KEY = ["partition", "offset"]
 # Tasks over which the score board spreads the events of one match that are no goals.
 SLOTS = 64
 
 
-def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
-    return df.dropDuplicates(KEY) if dedupe else df
+def _dedupe(df: DataFrame, log: DataFrame, dedupe: bool) -> DataFrame:
+    return state.read_once(df, log) if dedupe else df
 
 
 def shot_feed(log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
-    return _dedupe(feeds.shot_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.SHOT])), dedupe)
+    return _dedupe(feeds.shot_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.SHOT])), log, dedupe)
 
 
 def card_feed(log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
-    return _dedupe(feeds.card_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.CARD])), dedupe)
+    return _dedupe(feeds.card_alerts(logframes.enriched_events(log, on_error=on_error, types=[rules.CARD])), log, dedupe)
 
 
 def pass_feed(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    return _dedupe(feeds.pass_commentary(logframes.enriched_events(log, types=[rules.PASS])), dedupe)
+    return _dedupe(feeds.pass_commentary(logframes.enriched_events(log, types=[rules.PASS])), log, dedupe)
 
 
 def quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Undecodable records with key, partition, offset, reason and the raw value."""
-    return _dedupe(decode.rejected_events(log, with_value=True), dedupe)
+    return _dedupe(decode.rejected_events(log, with_value=True), log, dedupe)
 
 
 def insight_quarantine(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Undecodable insight records with key, partition, offset, reason and the raw value."""
-    return _dedupe(decode.rejected_insights(log, with_value=True), dedupe)
+    return _dedupe(decode.rejected_insights(log, with_value=True), log, dedupe)
 
 
 def score_feed(log: DataFrame, missing: dict | None = None, scores: DataFrame | None = None) -> DataFrame:

@@ -34,6 +34,39 @@ SHARDS = 64
 PLACE = ["match_id", "partition", "offset"]
 
 
+def new_records(read, rows) -> tuple[pd.DataFrame, dict]:
+    """The records of a batch that no earlier batch had, each once, and the offsets read by now per partition.
+
+    ``read`` is the state that keeps these; rows with ``arrived`` bring those of the batch.
+    """
+    batch = pd.concat(list(rows), ignore_index=True)
+    news = batch["arrived"].notna()
+    known = {p: np.frombuffer(v, np.int64).reshape(-1, 2) for (p,), (v,) in read.iterator()}
+    records = batch[~news].drop(columns=["shard", "arrived"]).drop_duplicates(["partition", "offset"])
+    copies = np.zeros(len(records), bool)
+    for partition, ranges in known.items():
+        copies |= (records["partition"] == partition).to_numpy() & offsets.holds(ranges, records["offset"].to_numpy())
+    for partition, found in batch[news].groupby("partition")["arrived"]:
+        known[partition] = offsets.union(known.get(partition, offsets.NONE), *(np.frombuffer(x, np.int64).reshape(-1, 2) for x in found))
+        read.updateValue((int(partition),), (known[partition].tobytes(),))
+    return records[~copies], known
+
+
+class ReadOnce(StatefulProcessor):
+    """Lets every record through the first time it is read."""
+
+    def init(self, handle) -> None:
+        self.read = handle.getMapState("read", "partition int", "ranges binary")
+
+    def handleInputRows(self, key, rows, timers):
+        records, _ = new_records(self.read, rows)
+        if len(records):
+            yield records
+
+    def close(self) -> None:
+        pass
+
+
 class ScoreRule:
     """Counts a match's goals; one row per goal with the score after it."""
 
@@ -88,20 +121,7 @@ class InLogOrder(StatefulProcessor):
             self.matches.updateValue((match_id,), tuple(None if pd.isna(v) else v for v in state))
 
     def handleInputRows(self, key, rows, timers):
-        batch = pd.concat([r for r in rows], ignore_index=True)
-        news = batch["arrived"].notna()
-        before = {p: np.frombuffer(v, np.int64).reshape(-1, 2) for (p,), (v,) in self.read.iterator()}
-        records = batch[~news].drop(columns=["shard", "arrived"]).drop_duplicates(["partition", "offset"])
-        copies = np.zeros(len(records), bool)
-        for partition, ranges in before.items():
-            copies |= (records["partition"] == partition).to_numpy() & offsets.holds(ranges, records["offset"].to_numpy())
-        records = records[~copies]
-
-        now_read = dict(before)
-        for partition, found in batch[news].groupby("partition")["arrived"]:
-            now_read[partition] = offsets.union(before.get(partition, offsets.NONE), *(np.frombuffer(x, np.int64).reshape(-1, 2) for x in found))
-            self.read.updateValue((int(partition),), (now_read[partition].tobytes(),))
-        records = self._due(records, now_read)
+        records = self._due(*new_records(self.read, rows))
         for match_id, own in records.sort_values(["offset", "partition"]).groupby("match_id", sort=False):
             known = self.matches.getValue((match_id,)) if self.matches.containsKey((match_id,)) else None
             state, found = self.rule.apply(own, known)
@@ -149,8 +169,26 @@ def _arrived(batches):
         yield pa.RecordBatch.from_pydict({"partition": pa.array(list(found), pa.int32()), "arrived": [r.tobytes() for r in found.values()]})
 
 
-def _shard(match_id: str = "match_id"):
-    return F.pmod(F.xxhash64(match_id), F.lit(SHARDS)).cast("int").alias("shard")
+def _shard(*by: str):
+    return F.pmod(F.xxhash64(*by), F.lit(SHARDS)).cast("int").alias("shard")
+
+
+def _offsets_for_all(log: DataFrame, columns) -> DataFrame:
+    """For every shard the offsets that a batch of ``log`` brings, as rows with ``columns`` (name and type), all of them blank."""
+    blank = {"partition": F.col("partition"), "offset": F.lit(-1).cast("long")}
+    kinds = {"string": F.lit(""), "boolean": F.lit(False), "long": F.lit(0).cast("long"), "bigint": F.lit(0).cast("long")}
+    return log.select("partition", "offset").mapInArrow(_arrived, "partition int, arrived binary").select(
+        F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), *((blank[n] if n in blank else kinds[t]).alias(n) for n, t in columns), "arrived")
+
+
+def read_once(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """``rows``, made from single records of the log stream ``log``, without those of copies of a record.
+
+    What is remembered grows with the gaps of the log, not with its records.  Each row
+    needs the partition and offset of its record; its other columns are text.
+    """
+    facts = rows.select(_shard("partition", "offset"), "*", F.lit(None).cast("binary").alias("arrived"))
+    return facts.union(_offsets_for_all(log, rows.dtypes)).groupBy("shard").transformWithStateInPandas(ReadOnce(), rows.schema, "append", "none")
 
 
 def in_log_order(records: DataFrame, log: DataFrame, rule, missing: dict | None, known: DataFrame | None, keyless: str) -> DataFrame:
@@ -158,13 +196,10 @@ def in_log_order(records: DataFrame, log: DataFrame, rule, missing: dict | None,
 
     ``known`` seeds the state: match_id and the columns of the rule's state.
     """
-    names = [f.split()[0] for f in rule.reads.split(", ")]
-    blank = {"string": F.lit(""), "boolean": F.lit(False), "long": F.lit(0).cast("long")}
-    facts = records.select(_shard(), *PLACE, *names, F.lit(None).cast("binary").alias("arrived"))
-    news = log.select("partition", "offset").mapInArrow(_arrived, "partition int, arrived binary").select(
-        F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), F.lit("").alias("match_id"), "partition",
-        F.lit(-1).cast("long").alias("offset"), *(blank[f.split()[1]].alias(n) for n, f in zip(names, rule.reads.split(", "))), "arrived")
-    seeds = None if known is None else known.select(_shard(), "match_id", *(f.split()[0] for f in rule.state.split(", "))).groupBy("shard")
+    columns = [tuple(f.split()) for f in rule.reads.split(", ")]
+    facts = records.select(_shard("match_id"), *PLACE, *(n for n, _ in columns), F.lit(None).cast("binary").alias("arrived"))
+    news = _offsets_for_all(log, [("match_id", "string"), ("partition", "int"), ("offset", "long"), *columns])
+    seeds = None if known is None else known.select(_shard("match_id"), "match_id", *(f.split()[0] for f in rule.state.split(", "))).groupBy("shard")
     return facts.union(news).groupBy("shard").transformWithStateInPandas(
         InLogOrder(rule, missing, keyless), rule.gives, "append", "none", initialState=seeds)
 
