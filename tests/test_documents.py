@@ -89,6 +89,29 @@ def test_an_empty_later_delivery_removes_the_earlier_events(spark):
         assert table.read(spark).count() == 0
 
 
+def test_merges_add_only_new_deliveries(spark):
+    table, hour = DocumentEventsTable(workspace.fresh_dir(spark, "table")), datetime.timedelta(hours=1)
+    assert table.read(spark).count() == 0
+    rows = [("in/Game_1.json", doc([event(1), event(2)]), T0), ("in/Game_2.json", doc([event(1)]), T0),
+            ("in/Game_1.json", doc([event(3)]), T0 + hour), ("in/Game_2.json", doc([]), T0 + hour)]
+    delivered, stored = workspace.written(documents.delivered_rows(files(spark, rows)), "delivered"), []
+    for arrived in (f"modified_at = '{T0}'", "file_name like '%1.json'", "file_name like '%1.json'", "true"):
+        table.merge(delivered.where(arrived))
+        stored.append(table._rows(spark, table._version(spark)[1]).count())
+    assert stored == [3, 4, 4, 5]
+    current = [tuple(r) for r in table.read(spark).collect()]
+    table.compact(spark)
+    assert [tuple(r) for r in table.read(spark).collect()] == current and len(current) == 1
+    table.merge(delivered.where(f"modified_at = '{T0}'"))  # an old delivery does not bring its events back
+    assert table.read(spark).count() == 1
+
+
+def test_deliveries_are_judged_without_shuffling_events(spark, capsys):
+    documents.normalize_documents(files(spark, [("in/Game_1.json", doc([event(1)]), T0)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_long_documents_give_the_same_rows(spark, monkeypatch):
     events = [event(1, "SHOT", subtypes={"id": 9, "name": "GOAL"}), event(2, start={"frame": 1, "time": 0.10, "x": 1e-3, "y": None})]
     bodies = [doc(events), doc(event(1)), doc(None), json.dumps({"data": None}), doc([]), doc(events)[:-9], doc([event(1, period="x")]),
