@@ -32,10 +32,10 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().translate(PUNCTUATION).split()
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash for every run of five words, or for all words if there are fewer."""
+def shingle_hashes(words: list[bytes], size: int = SHINGLE) -> np.ndarray:
+    """A 64-bit hash for every run of ``size`` words, or for all words if there are fewer."""
     hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    size = min(SHINGLE, len(words))
+    size = min(size, len(words))
     mixed = np.zeros(len(words) - size + 1 if words else 0, np.uint64)
     for i in range(size):
         mixed += hashes[i:i + len(mixed)] * FACTORS[i]
@@ -81,7 +81,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str, list[tuple[int, int]] | None]]):
         kept = [(key, words, shared or []) for key, text, shared in items if (words := words_of(text))]
+        kept.sort(key=lambda item: len(item[1]) < SHINGLE)  # items shorter than a shingle come last
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, (_, words, _) in enumerate(kept):
+            if len(words) < SHINGLE:
+                self.short.setdefault(len(words), {}).setdefault(int(shingle_hashes(words)[0]), []).append(item)
         self.keys = [key for key, *_ in kept]
+        kept = [item for item in kept if len(item[1]) >= SHINGLE]
         self.hashes = [shingle_hashes(words) for _, words, _ in kept]
         self.weight = {int(hashes[place]): 1 / n for hashes, (*_, shared) in zip(self.hashes, kept) for place, n in shared}
         self.counts = [Counter(h.tolist()) for h in self.hashes]
@@ -126,11 +132,18 @@ class ItemIndex:
         """(item, similarity, first word, words) of the best window of each item found in a text.
 
         A window can only be similar enough if it shares a shingle with an item, so
-        windows are drawn around such shingles and nowhere else.
+        windows are drawn around such shingles and nowhere else.  An item of fewer
+        than five words is one shingle of its own length, so only equal words match it.
         """
         words = words_of(text)
-        if not words or not self.keys:
-            return []
+        short = []
+        for length, items in self.short.items():
+            hashes = shingle_hashes(words, length) if len(words) >= length else np.zeros(0, np.uint64)
+            places = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            values, first = np.unique(hashes[places], return_index=True)
+            short += [(item, 1.0, int(places[at]), length) for value, at in zip(values.tolist(), first) for item in items[value]]
+        if len(words) < SHINGLE or not self.counts:
+            return short
         hashes = shingle_hashes(words)
         hits = np.flatnonzero(self.filter[hashes >> np.uint64(42)])
         hits = hits[self.holds(hashes[hits])]
@@ -140,7 +153,7 @@ class ItemIndex:
             low, high = max(0, int(region[0]) - longest), min(len(hashes), int(region[-1]) + longest + 1)
             for at in range(low, high, 4 * longest):
                 self._search_region(hashes, at, min(high, at + 5 * longest), threshold, found)
-        return [(item, similar, first, length + min(SHINGLE, len(words)) - 1) for item, (similar, first, length) in found.items()]
+        return short + [(item, similar, first, length + SHINGLE - 1) for item, (similar, first, length) in found.items()]
 
     def _search_region(self, hashes: np.ndarray, low: int, high: int, threshold: float, found: dict) -> None:
         votes = bit_votes(hashes[low:high])
@@ -175,7 +188,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
     Words are compared without case and punctuation.  Items go to the tasks in
     passes of bounded size, each over all documents, so a benchmark of any length
-    is searched whole.  Null, empty and wordless texts and items match nothing;
+    is searched whole.  Items of fewer than five words are found where the same words
+    stand.  Null, empty and wordless texts and items match nothing;
     repeated documents or items are reported each for itself.
     """
     items = with_sharing(benchmark.select(F.col(item_column).alias("key"), F.col(item_text_column).alias("text")).where("text is not null"))

@@ -6,6 +6,7 @@ different ones.  A surrogate has the type, format and script of the original,
 and a name keeps its gender.
 """
 
+import bisect
 import hashlib
 import hmac
 import re
@@ -32,6 +33,38 @@ HEX = re.compile(r"[\da-f]+|[\dA-F]+")
 ALPHABETS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
 
 
+def is_card(digits: str) -> bool:
+    """Whether the last digit is the check digit of a card number."""
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def people(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, identity) of the people in a text.
+
+    A title tells a person.  In the same text, the full name without its title and the surname with or without one
+    mean that person too: the one named in full last before, or else the first one.
+    """
+    titled = [(*m.span("name"), "name_f" if m["f"] else "name_m", m["name"]) for m in NAME.finditer(text)]
+    full = [(start, kind, name) for start, _, kind, name in titled if " " in name]
+    if not full:
+        return [(start, end, kind, name.lower()) for start, end, kind, name in titled]
+    holders: dict[str, list[tuple[int, str, str]]] = {}
+    for start, kind, name in full:
+        for form in {name, name.split()[1]}:
+            holders.setdefault(form.lower(), []).append((start, kind, name.lower()))
+    forms = {form for _, _, name in full for form in (name, name.upper(), name.split()[1], name.split()[1].upper())}
+    found = {start: (start, end, kind, name.lower()) for start, end, kind, name in titled}
+    inside = {at for start, end, *_ in titled for at in range(start + 1, end)}
+    for match in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(forms, key=len, reverse=True))) + r")\b", text):
+        start, title = match.start(), found.get(match.start())
+        known = [h for h in holders[match[0].lower()] if title is None or h[1] == title[2]]
+        if start in inside or not known or title and title[1] != match.end():
+            continue
+        _, kind, identity = known[max(0, bisect.bisect_right(known, start, key=lambda h: h[0]) - 1)]
+        found[start] = (start, match.end(), kind, identity)
+    return list(found.values())
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, identity) of the personal data in a text, without overlaps.
 
@@ -45,11 +78,13 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         value, kind = match[0], match.lastgroup
         if kind == "ip" and any(int(x) > 255 for x in value.split(".")):
             continue
+        if kind == "card" and not is_card(re.sub(r"\D", "", value)):
+            continue
         identity = re.sub(r"\D", "", value) if kind in ("card", "phone") else value if kind == "secret" and not HEX.fullmatch(value) else value.lower()
         found.append((match.start(), match.end(), kind, identity))
-    for match in NAME.finditer(text):
-        if not any(s < match.end("name") and match.start("name") < e for s, e, *_ in found):
-            found.append((*match.span("name"), "name_f" if match["f"] else "name_m", match["name"].lower()))
+    for start, end, kind, identity in people(text):
+        if not any(s < end and start < e for s, e, *_ in found):
+            found.append((start, end, kind, identity))
     return sorted(found)
 
 
@@ -96,6 +131,7 @@ def shaped(surrogate: str, original: str, kind: str) -> str:
         digits = iter(surrogate)
         return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     if kind.startswith("name"):
+        surrogate = " ".join(surrogate.split()[-len(original.split()):])  # a surname alone stays one
         return surrogate.upper() if original.isupper() else surrogate.title()
     if kind == "secret":
         return surrogate.upper() if original.isupper() else surrogate
