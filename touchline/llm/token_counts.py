@@ -18,8 +18,8 @@ from touchline.llm.batches import add_columns
 KNOWN_PIECES = 400_000
 #: In printable ASCII this cuts a unit as byte-level pre-tokenizers do, without a call into them.
 ASCII_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
-#: White space that is not one lone space or line feed between two other characters, or the marker itself.
-UNEVEN = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]|\x01")
+#: White space that is not one lone space or line feed between two other characters, or a marker itself.
+UNEVEN = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]|[\x01\x02]")
 
 
 class PieceCounter:
@@ -41,16 +41,16 @@ class PieceCounter:
         return sum(len(tokenize(p)) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def word(self, word: str) -> int:
-        """Tokens of one distinct unit: a word after a space, a word that starts a line, or a line feed."""
+        """Tokens of one distinct unit: a word after a space, a word that starts a line, a line feed, or a marked pre-token."""
         n = self.known.get(word)
         if n is None:
             if len(self.known) >= KNOWN_PIECES:
                 self.known.clear()
-            n = self.known[word] = self.pieces(word[1:] if word[:1] == "\x01" else word if word == "\n" else " " + word)
+            n = self.known[word] = len(self.tokenizer.model.tokenize(word[1:])) if word[:1] == "\x02" else self.pieces(word[1:] if word[:1] == "\x01" else word if word == "\n" else " " + word)
         return n
 
     def count(self, texts: list[str | None]) -> np.ndarray:
-        """Tokens per text.  White space in runs binds differently, so such texts are cut by the tokenizer itself."""
+        """Tokens per text.  White space in runs binds differently, so such texts are cut into pre-tokens by the tokenizer."""
         total, words, lengths = np.zeros(len(texts), np.int64), [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if not text:
@@ -60,7 +60,7 @@ class PieceCounter:
             before = len(words)
             for segment in filter(None, segments[::2]):
                 if UNEVEN.search(segment):
-                    total[i] += self.pieces(segment)
+                    words += ["\x02" + piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(segment)]
                 else:
                     words += ("\x01" + segment.replace("\n", " \n \x01")).split(" ")
             lengths[i] = len(words) - before
