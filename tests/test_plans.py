@@ -2,6 +2,7 @@
 
 import os
 
+from touchline.operators import scan
 from touchline.plans import raw_log_jobs
 
 
@@ -26,3 +27,9 @@ def test_pressure_plan(spark, data_dir):
         if "windowspecdefinition(match_id" in line:
             # every window over a match is also cut by block
             assert "_blk" in line, line
+
+
+def test_next_values_reads_no_row_again(spark):
+    """A window that reaches forward to the end of a match is summed up anew for every row."""
+    df = spark.createDataFrame([("M", 0, None), ("M", 1, 5)], "k string, at long, v long")
+    assert "unboundedfollowing" not in _plan(scan.next_values(df, ["k"], ["at"], "v"))

@@ -90,13 +90,17 @@ def team_runs(actions: DataFrame, keys, order, team: str = "team_name", flag: st
 
 
 def next_values(df: DataFrame, keys, order, value: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Replace ``value`` by the first one that is not null from this row on, per ``keys`` in ``order``."""
+    """Replace ``value`` by the first one that is not null from this row on, per ``keys`` in ``order``.
+
+    Rows are gone through from the last to the first: a window that reaches forward
+    to the end would be read anew for every row.
+    """
     keys, order = list(keys), list(order)
     part = keys + ["_blk"]
     d = df.withColumn("_blk", block_of(F.col(order[0]), block_rows))
     firsts = d.groupBy(*part).agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_first"))
-    later_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
-    later = firsts.select(*part, F.first("_first", ignorenulls=True).over(later_blocks).alias("_later"))
-    onward = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    found = d.withColumn("_here", F.first(value, ignorenulls=True).over(onward)).join(later, part)
+    later_blocks = Window.partitionBy(*keys).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*part, F.last("_first", ignorenulls=True).over(later_blocks).alias("_later"))
+    onward = Window.partitionBy(*part).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = d.withColumn("_here", F.last(value, ignorenulls=True).over(onward)).join(later, part)
     return found.withColumn(value, F.coalesce("_here", "_later")).select(*df.columns)

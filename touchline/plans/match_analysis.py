@@ -15,7 +15,7 @@ WINDOWS_MS = (5_000, 10_000, 20_000, 40_000)
 THRESHOLDS = (5, 10, 15, 20)
 #: Streaks are counted up to a common multiple of the thresholds, so that one run of the rule serves all of them.
 COMMON_STREAK = 60
-ACTION = ["match_id", *KEY, "team_name", "in_zone", "now", "match_clock"]
+ACTION = ["match_id", *KEY, "team_name", "in_zone", "now"]
 
 
 def possession_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +59,18 @@ def _actions_with_next_shot(log: DataFrame) -> DataFrame:
 
 def pressure_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """For several windows and thresholds: the alerts, and how many led to a shot or goal of the alerting team."""
-    acts = written(_actions_with_next_shot(tables.raw_log(spark, folder)), "actions-with-next-shot")
+    own = F.coalesce(F.col("shot.team") == F.col("team_name"), F.lit(False))
+    acts = _actions_with_next_shot(tables.raw_log(spark, folder)).select(
+        "match_id", *KEY, "team_name", "in_zone", "now", own.alias("own_shot"), (own & F.col("shot.goal")).alias("own_goal"))
+    acts = written(acts, "actions-with-next-shot")
     tried = None
     for window_ms in WINDOWS_MS:
         counted = pressure.fold_pressure(acts, window_ms=window_ms, threshold=COMMON_STREAK).where("in_zone").select(
-            F.lit(window_ms).alias("window_ms"), "streak", "team_name", "shot")
+            F.lit(window_ms).alias("window_ms"), "streak", "own_shot", "own_goal")
         tried = counted if tried is None else tried.union(counted)
     reached = F.filter(F.array(*map(F.lit, THRESHOLDS)), lambda t: F.col("streak") % t == 0)
-    own = F.coalesce(F.col("shot.team") == F.col("team_name"), F.lit(False))
     found = tried.withColumn("threshold", F.explode(reached)).groupBy("window_ms", "threshold").agg(
-        F.count("*").alias("alerts"), F.count_if(own).alias("shots"), F.count_if(own & F.col("shot.goal")).alias("goals"))
+        F.count("*").alias("alerts"), F.count_if("own_shot").alias("shots"), F.count_if("own_goal").alias("goals"))
     pairs = spark.createDataFrame([(w, t) for w in WINDOWS_MS for t in THRESHOLDS], "window_ms int, threshold int")
     return pairs.join(found, ["window_ms", "threshold"], "left").na.fill(0)
 
