@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import log_frame
 from touchline.plans import live_jobs, raw_log_jobs
 from touchline.sources import workspace
-from touchline.streaming import jobs, offsets, sinks
+from touchline.streaming import jobs, offsets, sinks, state
 from touchline.streaming.sinks import EpochSink, log_stream, run_available
 
 
@@ -38,6 +38,25 @@ def test_sets_of_offsets():
         assert offsets.complete_up_to(got) == next(x for x in range(100) if x not in every)
 
 
+def test_pages_of_offsets():
+    draw, page = random.Random(6), offsets.PAGE
+    for _ in range(100):
+        parts = [[draw.randrange(8) * page // 2 + draw.randrange(5) for _ in range(draw.randrange(30))] + [*range(draw.randrange(2 * page))] for _ in range(3)]
+        lacks = offsets.ranges_of(np.array([draw.randrange(3 * page) for _ in range(50)] + [*range(page, draw.randrange(page, 4 * page))]))
+        got = offsets.unpacked(offsets.packed(offsets.merged(*(offsets.pages_of(np.array(p, np.int64)) for p in parts))))
+        every, numbers = set().union(*parts), np.arange(5 * page)
+        assert offsets.were_read(got, numbers).tolist() == [x in every for x in numbers.tolist()]
+        there = offsets.were_read(got, numbers) | offsets.holds(lacks, numbers)
+        assert offsets.complete_up_to(lacks, got) == np.flatnonzero(~there)[0]
+
+
+def test_offsets_of_all_files_are_gathered_before_they_are_dealt_out(spark):
+    """Eight files share all stretches of a log: a shard hears of them once, in no more than a bit for each offset."""
+    log = spark.range(0, 40_000, 1, 8).select(F.lit(0).alias("partition"), F.col("id").alias("offset")).repartition(8, F.xxhash64("offset"))
+    news = state._offsets_for_all(log, [("partition", "int"), ("offset", "bigint")]).collect()
+    assert len(news) == state.SHARDS and all(len(r.arrived) < 40_000 / 8 for r in news)
+
+
 def test_missing_offsets(spark):
     """Gaps inside a bitmap, of whole bitmaps and at their borders, with copies."""
     have = [0, 1, 1, 5, *range(32_760, 32_770), 200_000]
