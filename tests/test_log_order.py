@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,43 @@ def test_offsets_of_all_files_are_gathered_before_they_are_dealt_out(spark):
     assert len(news) == state.SHARDS and all(len(r.arrived) < 40_000 / 8 for r in news)
 
 
+class Kept(dict):
+    """A map state held in memory."""
+
+    getValue, containsKey, updateValue, removeKey = dict.get, dict.__contains__, dict.__setitem__, dict.pop
+
+    def iterator(self):
+        return iter(list(self.items()))
+
+
+class Handle:
+    def getMapState(self, *_):
+        return Kept()
+
+
+def test_a_long_match_is_applied_in_short_stretches(monkeypatch):
+    """One match fills the log: the rule gets all its records in order, but never more than a stretch at a time."""
+    monkeypatch.setattr(state, "TURN_BITS", 4, raising=False)
+    got = []
+
+    class Listed(state.ScoreRule):
+        def apply(self, goals, known):
+            got.append(goals["offset"].tolist())
+            return super().apply(goals, known)
+
+    reader = state.InLogOrder(Listed(), {0: [(200, offsets.END)]}, "none")
+    reader.init(Handle())
+    order = random.Random(7).sample(range(200), 200)
+    scores = []
+    for batch in (order[:90], order[90:] + order[:5]):
+        goals = pd.DataFrame({"shard": 0, "match_id": "M", "partition": 0, "offset": batch, "side": "A", "match_clock": "[00:00]", "arrived": None})
+        news = goals.head(1).assign(offset=-1, arrived=[offsets.packed(offsets.pages_of(np.array(batch)))])
+        frames = [goals[:40], pd.concat([goals[30:70], news]), goals[70:]]
+        scores += [row for found in reader.handleInputRows((0,), iter(frames), None) for row in found[["offset", "goals_a"]].itertuples(index=False, name=None)]
+    assert scores == [(i, i + 1) for i in range(200)]
+    assert sum(got, []) == list(range(200)) and max(map(len, got)) <= 16
+
+
 def test_missing_offsets(spark):
     """Gaps inside a bitmap, of whole bitmaps and at their borders, with copies."""
     have = [0, 1, 1, 5, *range(32_760, 32_770), 200_000]
