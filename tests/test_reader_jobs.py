@@ -58,6 +58,13 @@ def test_readers_resume_at_their_own_positions(spark, folder):
     assert {(r.partition, r.committed_offset) for r in ends.collect()} == {(0, 13), (1, 1)}
 
 
+def test_readers_share_one_decoding_of_the_raw_log(spark, folder, monkeypatch):
+    decoded, decoding = [], decode.with_event_decoding
+    monkeypatch.setattr(decode, "with_event_decoding", lambda log, *how: decoded.append(log) or decoding(log, *how))
+    reader_jobs.resume_readers(spark, folder)
+    assert len(decoded) == 1
+
+
 def test_pressure_outcome_is_the_next_shot_of_the_match(spark, folder):
     row, = raw_log_jobs.pressure_outcomes(spark, folder).collect()
     assert tuple(row) == ("M", 0, 9, "Team A", "[00:09]", 0, 12, "Team A", True, True)
